@@ -87,7 +87,7 @@ def unpivot_matrix(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     head = headers(parsed)
     data = parsed.join(head, "sheet_id").where(F.col("line_no") > F.col("header_line"))
     cells = F.transform(
-        F.slice(F.col("header"), 2, 2**31 - 1),
+        F.slice(F.col("header"), 2, F.size(F.col("header")) - 1),
         lambda h, i: F.struct(
             (i + 1).cast("int").alias("col_no"),
             h.alias("column_key"),
@@ -244,7 +244,7 @@ def sheet_summary(sheets: DataFrame, lines: DataFrame) -> DataFrame:
         "sheet_id",
         (F.size("cells") < F.size("header")).alias("short"),
         F.aggregate(
-            F.slice(F.col("header"), 2, 2**31 - 1),
+            F.slice(F.col("header"), 2, F.size(F.col("header")) - 1),
             F.struct(F.lit(0).alias("i"), F.lit(0).cast("long").alias("filled"), F.lit(0).cast("long").alias("bad")),
             lambda acc, h: _count_cell(acc, F.get(F.col("cells"), acc["i"] + 1)),
         ).alias("counts"),
