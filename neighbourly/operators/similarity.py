@@ -223,3 +223,15 @@ def pearson_similarity_all_pairs(ratings: DataFrame, block_size: int = BLOCK_SIZ
         "mean_a",
         "mean_b",
     )
+
+
+def pearson_similarity_dense(vectors: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Similarity from position-aligned rating vectors ``(user_id, ratings
+    array<double>)`` with nulls for gaps. Position i of one vector pairs
+    with position i of another, so vectors of unequal length pair up to the
+    shorter one; overall means use every rated position of the vector."""
+    by = by or []
+    cells = vectors.select(*by, "user_id", F.posexplode("ratings").alias("position", "rating")).where(
+        F.col("rating").isNotNull()
+    )
+    return pearson_similarity(cells, by=by, item="position")

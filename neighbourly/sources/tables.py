@@ -7,11 +7,24 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read one parquet table ``<data_dir>/<name>.parquet``.
+
+    Times in the inputs are UTC wall-clock values stored without a zone;
+    they are read as ordinary (zoned) timestamps so that jobs compare and
+    print them the same way whatever the session's reader defaults.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return df.select(
+        *[
+            F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
