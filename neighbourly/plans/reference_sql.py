@@ -1,5 +1,239 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, over
 the input tables registered as views under their names. The tests compare
-the Spark jobs with these."""
+the Spark jobs with these.
 
-ORACLES: dict[str, str] = {}
+The statements are written for clarity, not speed: they restate each
+definition directly (a plain self-join for co-ratings, window functions for
+ranks). Numbers are reproduced exactly by following the same arithmetic as
+the jobs: similarities from sums, three-decimal rounding of the shortest
+decimal form of a double, integer thousandths as weights and the
+mean-centred terms added in neighbour-rank order.
+"""
+
+from __future__ import annotations
+
+
+def _round3(expr: str) -> str:
+    """Three decimals, halves away from zero, on the shortest decimal text
+    of the double (DuckDB's own round differs on halfway cases)."""
+    return f"round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), 3)::DOUBLE"
+
+
+# Rating text to a number: quotes deleted, white space trimmed, decimal
+# comma read as a point; only optional sign, digits and optional fraction.
+_CLEAN = (
+    "CASE WHEN regexp_full_match({n}, '[+-]?[0-9]+([.][0-9]+)?') "
+    "AND isfinite(TRY_CAST({n} AS DOUBLE)) THEN TRY_CAST({n} AS DOUBLE) END"
+)
+_NORMAL = "replace(regexp_replace(replace({t}, '\"', ''), '^\\s+|\\s+$', '', 'g'), ',', '.')"
+
+
+def clean_rating_sql(text: str) -> str:
+    return _CLEAN.format(n=_NORMAL.format(t=text))
+
+
+# Catalogue order of movie ids, as ORDER BY terms: ids of ASCII digits
+# first by numeric value (then as text), every other id after, as text.
+def item_order_sql(item: str, direction: str = "ASC") -> str:
+    digits = f"regexp_full_match({item}, '[0-9]+')"
+    stripped = f"ltrim({item}, '0')"
+    return ", ".join(
+        [
+            f"CASE WHEN {digits} THEN 0 ELSE 1 END {direction}",
+            f"CASE WHEN {digits} THEN length({stripped}) END {direction}",
+            f"CASE WHEN {digits} THEN {stripped} END {direction}",
+            f"{item} {direction}",
+        ]
+    )
+
+
+FEED_EVENTS = "events AS (SELECT DISTINCT ON (event_id) * FROM rating_events)"
+
+FEED_CHECKED = f"""checked AS (
+  SELECT *,
+    {clean_rating_sql('rating_text')} AS rating,
+    CASE WHEN user_id IS NULL THEN 'no_user'
+         WHEN item_label IS NULL THEN 'no_label'
+         WHEN strpos(item_label, ':') = 0 THEN 'no_item_id'
+         WHEN {clean_rating_sql('rating_text')} IS NULL THEN 'bad_rating' END AS reason
+  FROM events)"""
+
+# R: the latest valid rating of each (user, movie).
+CURRENT_RATINGS = f"""{FEED_EVENTS},
+{FEED_CHECKED},
+valid AS (
+  SELECT user_id,
+    split_part(item_label, ':', 1) AS item_id,
+    regexp_replace(substr(item_label, strpos(item_label, ':') + 1), '^\\s+|\\s+$', '', 'g') AS title,
+    rating, rated_at, event_id
+  FROM checked WHERE reason IS NULL),
+r_full AS (
+  SELECT user_id, item_id, title, rating, rated_at, event_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, event_id DESC) AS _n
+    FROM valid) WHERE _n = 1),
+r AS (SELECT user_id, item_id, rating FROM r_full)"""
+
+MEANS = "means AS (SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM r GROUP BY user_id)"
+
+SIMILARITIES = f"""{MEANS},
+co AS (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, a.rating AS x, b.rating AS y
+  FROM r a JOIN r b ON a.item_id = b.item_id AND a.user_id < b.user_id),
+sums AS (
+  SELECT user_a, user_b, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx,
+    sum(y * y) AS syy, sum(x * y) AS sxy, min(x) AS mnx, max(x) AS mxx, min(y) AS mny, max(y) AS mxy
+  FROM co GROUP BY user_a, user_b),
+sims AS (
+  SELECT s.user_a, s.user_b, s.n AS n_shared,
+    CASE WHEN mnx < mxx AND mny < mxy AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+      THEN {_round3('least(1.0, greatest(-1.0, (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy))))')}
+    END AS similarity,
+    {_round3('sx / n')} AS shared_mean_a,
+    {_round3('sy / n')} AS shared_mean_b,
+    ma.mean_rating AS mean_a, mb.mean_rating AS mean_b
+  FROM sums s JOIN means ma ON ma.user_id = s.user_a JOIN means mb ON mb.user_id = s.user_b)"""
+
+EDGES = """edges AS (
+  SELECT user_a AS user_id, user_b AS neighbour_id, n_shared, similarity,
+    shared_mean_b AS neighbour_shared_mean, mean_b AS neighbour_mean FROM sims
+  UNION ALL
+  SELECT user_b, user_a, n_shared, similarity, shared_mean_a, mean_a FROM sims)"""
+
+TOP_NEIGHBOURS = f"""{EDGES},
+top AS (
+  SELECT user_id, CAST(rank AS INTEGER) AS rank, neighbour_id, n_shared, similarity,
+    neighbour_shared_mean, neighbour_mean FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id ASC) AS rank
+    FROM edges WHERE similarity IS NOT NULL) WHERE rank <= 5)"""
+
+EVIDENCE = """evidence AS (
+  SELECT t.user_id, r.item_id, t.neighbour_id, t.rank, t.similarity, r.rating, t.neighbour_mean,
+    m.mean_rating AS user_mean, CAST(round(t.similarity * 1000) AS BIGINT) AS w
+  FROM top t JOIN r ON r.user_id = t.neighbour_id JOIN means m ON m.user_id = t.user_id)"""
+
+PREDICTIONS = """predictions AS (
+  SELECT user_id, item_id, count(*) AS n_evidence,
+    CASE WHEN sum(w) <> 0 THEN sum(w * rating) / sum(w) END AS weighted,
+    CASE WHEN sum(w) <> 0 THEN max(user_mean)
+      + list_reduce(list(w * (rating - neighbour_mean) ORDER BY rank), lambda a, x: a + x) / sum(w) END AS centered
+  FROM evidence GROUP BY user_id, item_id)"""
+
+PIPELINE = f"{SIMILARITIES},\n{TOP_NEIGHBOURS},\n{EVIDENCE},\n{PREDICTIONS}"
+
+
+def _ranked(method: str, titles: bool) -> str:
+    title_col = "t.title, " if titles else ""
+    title_join = "LEFT JOIN (SELECT item_id, min(title) AS title FROM r_full GROUP BY item_id) t USING (item_id)" if titles else ""
+    return f"""SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, {title_col}{_round3(method)} AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {method} DESC, {item_order_sql('item_id', 'DESC')}) AS rank
+  FROM predictions WHERE {method} IS NOT NULL) p {title_join}
+WHERE rank <= 3"""
+
+
+# -- feed ---------------------------------------------------------------------
+
+FEED_DEDUPED = f"""WITH {FEED_EVENTS}
+SELECT event_id, user_id, item_label, rating_text, rated_at, received_at, channel FROM events"""
+
+FEED_CLEANED_RATINGS = f"""WITH {FEED_EVENTS}
+SELECT event_id, rating_text, {clean_rating_sql('rating_text')} AS rating FROM events"""
+
+FEED_REJECTED_ROWS = f"""WITH {FEED_EVENTS},
+{FEED_CHECKED}
+SELECT event_id, user_id, item_label, rating_text, received_at, reason FROM checked WHERE reason IS NOT NULL"""
+
+FEED_CURRENT_RATINGS = f"""WITH {CURRENT_RATINGS}
+SELECT user_id, item_id, title, rating, rated_at, event_id FROM r_full"""
+
+# -- aggregates -----------------------------------------------------------------
+
+USER_MEAN_RATINGS = f"""WITH {CURRENT_RATINGS},
+{MEANS}
+SELECT user_id, n_ratings, mean_rating FROM means"""
+
+ITEM_RATING_SUMMARY = f"""WITH {CURRENT_RATINGS}
+SELECT item_id, min(title) AS title, count(*) AS n_ratings, avg(rating) AS mean_rating,
+  min(rating) AS min_rating, max(rating) AS max_rating
+FROM r_full GROUP BY item_id"""
+
+# -- similarity and neighbours ------------------------------------------------------
+
+USER_PAIR_SIMILARITIES = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES}
+SELECT user_a, user_b, n_shared, similarity, shared_mean_a, shared_mean_b, mean_a, mean_b FROM sims"""
+
+NEAREST_NEIGHBOURS = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+{TOP_NEIGHBOURS}
+SELECT * FROM top"""
+
+# -- predictions and recommendations ---------------------------------------------------
+
+WEIGHTED_PREDICTIONS = f"""WITH {CURRENT_RATINGS},
+{PIPELINE}
+SELECT user_id, item_id, n_evidence, weighted AS prediction FROM predictions"""
+
+MEAN_CENTRED_PREDICTIONS = f"""WITH {CURRENT_RATINGS},
+{PIPELINE}
+SELECT user_id, item_id, n_evidence, centered AS prediction FROM predictions"""
+
+TOP_THREE_WEIGHTED = f"""WITH {CURRENT_RATINGS},
+{PIPELINE}
+{_ranked('weighted', titles=True)}"""
+
+TOP_THREE_MEAN_CENTRED = f"""WITH {CURRENT_RATINGS},
+{PIPELINE}
+{_ranked('centered', titles=True)}"""
+
+# -- evaluation -----------------------------------------------------------------------
+
+USER_FOLDS = f"""WITH {CURRENT_RATINGS},
+users AS (SELECT DISTINCT user_id FROM r),
+own AS (SELECT user_id, CAST(CAST('0x' || substr(md5('1:' || user_id), 1, 8) AS UBIGINT) % 5 AS INTEGER) AS own FROM users)
+SELECT CAST(f.fold AS INTEGER) AS fold, user_id, f.fold = own AS is_test
+FROM own CROSS JOIN (SELECT range AS fold FROM range(5)) f"""
+
+LAST_TEN_HELD_OUT = f"""WITH {CURRENT_RATINGS},
+placed AS (
+  SELECT user_id, item_id, rating,
+    CAST(row_number() OVER (PARTITION BY user_id ORDER BY {item_order_sql('item_id')}) AS INTEGER) AS position,
+    count(*) OVER (PARTITION BY user_id) AS c
+  FROM r)
+SELECT user_id, item_id, rating, position, position > greatest(c - 10, 0) AS held_out FROM placed"""
+
+# -- purchase-derived ratings ---------------------------------------------------------
+
+PURCHASE_RATINGS = """r AS (
+  SELECT CAST(o_custkey AS VARCHAR) AS user_id,
+    CAST(trunc(o_custkey / 25) * 100 + (l_partkey % 100) AS BIGINT)::VARCHAR AS item_id,
+    CAST(ceil(max(l_quantity) / 5) AS DOUBLE) / 2 AS rating
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+  WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL
+  GROUP BY 1, 2)"""
+
+PURCHASE_DERIVED_RATINGS = f"""WITH {PURCHASE_RATINGS}
+SELECT * FROM r"""
+
+PURCHASE_TOP_THREE = f"""WITH {PURCHASE_RATINGS},
+{PIPELINE}
+{_ranked('centered', titles=False)}"""
+
+
+ORACLES: dict[str, str] = {
+    "dedupe_feed": FEED_DEDUPED,
+    "clean_ratings": FEED_CLEANED_RATINGS,
+    "feed_quarantine": FEED_REJECTED_ROWS,
+    "ingest_rating_feed": FEED_CURRENT_RATINGS,
+    "user_means": USER_MEAN_RATINGS,
+    "item_rating_stats": ITEM_RATING_SUMMARY,
+    "pearson_similarity": USER_PAIR_SIMILARITIES,
+    "top_neighbours": NEAREST_NEIGHBOURS,
+    "predict_weighted": WEIGHTED_PREDICTIONS,
+    "predict_mean_centered": MEAN_CENTRED_PREDICTIONS,
+    "recommend_weighted": TOP_THREE_WEIGHTED,
+    "recommend_mean_centered": TOP_THREE_MEAN_CENTRED,
+    "kfold_splits": USER_FOLDS,
+    "holdout_split": LAST_TEN_HELD_OUT,
+    "purchase_ratings": PURCHASE_DERIVED_RATINGS,
+    "purchase_top_items": PURCHASE_TOP_THREE,
+}
