@@ -47,10 +47,10 @@ def clean_ratings(events: DataFrame) -> DataFrame:
 def feed_quarantine(events: DataFrame) -> DataFrame:
     """Invalid submissions, once each, with the reason for rejection."""
     return (
-        events.withColumn("reason", rejection_reason(events))
+        dedupe_feed(events)
+        .withColumn("reason", rejection_reason(events))
         .where(F.col("reason").isNotNull())
         .select("event_id", "user_id", "item_label", "rating_text", "received_at", "reason")
-        .dropDuplicates(["event_id"])
     )
 
 

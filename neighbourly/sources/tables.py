@@ -93,6 +93,22 @@ class VersionedTable:
                     found.append(name)
         return sorted(found)
 
+    @staticmethod
+    def tag_of(version: str) -> int:
+        """The number a version name starts with: a batch id for tagged
+        writes, the write time in milliseconds otherwise."""
+        return int(version[len("version="):].split("-", 1)[0])
+
+    def latest_tag(self) -> int | None:
+        names = self.versions()
+        return self.tag_of(names[-1]) if names else None
+
+    def read_tag(self, at_most: int) -> DataFrame | None:
+        """The newest complete version whose tag is at most ``at_most``, or
+        None when there is none."""
+        names = [n for n in self.versions() if self.tag_of(n) <= at_most]
+        return self.spark.read.parquet(f"{self.path}/{names[-1]}") if names else None
+
     def current_path(self) -> str | None:
         names = self.versions()
         return f"{self.path}/{names[-1]}" if names else None
@@ -106,13 +122,16 @@ class VersionedTable:
             raise FileNotFoundError(f"no complete version of {self.path}")
         return self.spark.read.parquet(current)
 
-    def new_version_path(self) -> str:
+    def new_version_path(self, tag: int | None = None) -> str:
         """A fresh folder for the next version; it counts once its marker
-        exists."""
-        return f"{self.path}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        exists. ``tag`` (such as a stream's batch id) replaces the write time
+        at the start of the name; the random suffix keeps a retried write
+        from ever meeting the folder of an earlier attempt."""
+        number = int(time.time() * 1000) if tag is None else tag
+        return f"{self.path}/version={number:015d}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, tag: int | None = None) -> DataFrame:
         """Write ``df`` as the newest version and return it read back."""
-        target = self.new_version_path()
+        target = self.new_version_path(tag)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
