@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from neighbourly.operators import approx, evaluation, graph, neighbours, predict, profiles, similarity
 from neighbourly.operators.model import FittedNeighbourhoodModel, NeighbourhoodModel
 from neighbourly.sources import feed
-from neighbourly.sources.tables import VersionedTable, job_folder, read_table
+from neighbourly.sources.tables import VersionedTable, job_folder, materialized, read_table
 
 K = 5
 TOP = 3
@@ -25,8 +25,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R with its title, rated_at and event_id columns."""
-    return feed.ingest_rating_feed(events(spark, data_dir))
+    """R with its title, rated_at and event_id columns, built once per
+    version of the feed and shared by every job over it."""
+    return materialized(
+        spark, "current_ratings", data_dir, ["rating_events"], lambda: feed.ingest_rating_feed(events(spark, data_dir))
+    )
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,10 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.pearson_similarity(ratings(spark, data_dir))
+    """Pearson similarities over R, built once per version of the feed."""
+    return materialized(
+        spark, "similarities", data_dir, ["rating_events"], lambda: similarity.pearson_similarity(ratings(spark, data_dir))
+    )
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +49,19 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str, k: int = K) -> FittedNeighbourhoodModel:
-    return NeighbourhoodModel(k=k).fit(ratings(spark, data_dir))
+    """The neighbourhood model fitted on R. Its user means and top-k
+    neighbours are written once per version of the feed (and k) and shared
+    by the prediction and recommendation jobs."""
+    rated = ratings(spark, data_dir)
+    means = materialized(spark, "user_means", data_dir, ["rating_events"], lambda: profiles.user_means(rated))
+    top = materialized(
+        spark,
+        f"top_neighbours_k{k}",
+        data_dir,
+        ["rating_events"],
+        lambda: neighbours.top_neighbours(_edges(spark, data_dir), k),
+    )
+    return FittedNeighbourhoodModel(ratings=rated, means=means, neighbours=top, k=k)
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +108,7 @@ def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.user_means(ratings(spark, data_dir))
+    return _model(spark, data_dir).means
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +147,7 @@ def neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbours.top_neighbours(_edges(spark, data_dir), K)
+    return _model(spark, data_dir).neighbours
 
 
 def top_neighbours_min_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +160,7 @@ def mutual_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = _edges(spark, data_dir)
-    return neighbours.cold_start_users(ratings(spark, data_dir), edges, neighbours.top_neighbours(edges, K))
+    return neighbours.cold_start_users(ratings(spark, data_dir), edges, _model(spark, data_dir).neighbours)
 
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from neighbourly.functions.columns import label_item_id, label_title
 from neighbourly.operators import evaluation, neighbours, predict, profiles, similarity
 from neighbourly.sources import surveys
-from neighbourly.sources.tables import VersionedTable, job_folder, read_table
+from neighbourly.sources.tables import VersionedTable, job_folder, materialized, read_table
 
 K = 5
 TOP = 3
@@ -83,33 +83,38 @@ def pearson_similarity_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return sims.select("sheet_id", *similarity.SIMILARITY_COLUMNS)
 
 
-def _user_rows_ratings(sheets: DataFrame, lines: DataFrame) -> DataFrame:
-    return surveys.cohort_ratings(sheets, lines, surveys.USER_ROWS)
-
-
-def _item_rows_ratings(sheets: DataFrame, lines: DataFrame) -> DataFrame:
-    return surveys.cohort_ratings(sheets, lines, surveys.ITEM_ROWS)
+def cohort_layout_ratings(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    """Ratings of each cohort's latest file of one layout (first occurrence
+    per user and movie, unrated cells dropped), parsed once per version of
+    the survey tables and shared by every survey job."""
+    sheets, lines = _inputs(spark, data_dir)
+    return materialized(
+        spark,
+        f"survey_{layout}_ratings",
+        data_dir,
+        ["sheets", "sheet_lines"],
+        lambda: surveys.cohort_ratings(sheets, lines, layout),
+    )
 
 
-def cohort_neighbours(sheets: DataFrame, lines: DataFrame, k: int = K) -> DataFrame:
-    """Top-k neighbours per cohort from its latest ``user_rows`` file."""
-    rated = _user_rows_ratings(sheets, lines).select(*BY, "user_id", "item_id", "rating")
+def cohort_neighbours(user_side: DataFrame, k: int = K) -> DataFrame:
+    """Top-k neighbours per cohort from its latest ``user_rows`` ratings."""
+    rated = user_side.select(*BY, "user_id", "item_id", "rating")
     sims = similarity.pearson_similarity(rated, by=BY)
     return neighbours.top_neighbours(neighbours.neighbour_edges(sims, by=BY), k, by=BY)
 
 
 def survey_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = cohort_neighbours(*_inputs(spark, data_dir))
+    top = cohort_neighbours(cohort_layout_ratings(spark, data_dir, surveys.USER_ROWS))
     return top.select(*BY, "user_id", "rank", "neighbour_id", "similarity", "neighbour_shared_mean", "neighbour_mean")
 
 
-def cohort_recommendations(sheets: DataFrame, lines: DataFrame, method: str, k: int = K, top: int = TOP) -> DataFrame:
-    """Per cohort with both layouts: neighbours from the ``user_rows``
-    file, evidence from the ratings of the latest ``item_rows`` file, means
-    from the ``user_rows`` file."""
-    user_side = _user_rows_ratings(sheets, lines)
-    item_side = _item_rows_ratings(sheets, lines)
-    top_n = cohort_neighbours(sheets, lines, k)
+def cohort_recommendations(
+    user_side: DataFrame, item_side: DataFrame, method: str, k: int = K, top: int = TOP
+) -> DataFrame:
+    """Per cohort with both layouts: neighbours and means from the
+    ``user_rows`` ratings, evidence from the ``item_rows`` ratings."""
+    top_n = cohort_neighbours(user_side, k)
     means = profiles.user_means(user_side.select(*BY, "user_id", "item_id", "rating"), BY)
     evidence = predict.neighbour_ratings(top_n, item_side.select(*BY, "user_id", "item_id", "rating"), means, BY)
     predictions = predict.predict(evidence, method, BY)
@@ -119,18 +124,25 @@ def cohort_recommendations(sheets: DataFrame, lines: DataFrame, method: str, k:
     )
 
 
+def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        cohort_layout_ratings(spark, data_dir, surveys.USER_ROWS),
+        cohort_layout_ratings(spark, data_dir, surveys.ITEM_ROWS),
+    )
+
+
 def survey_recommend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_recommendations(*_inputs(spark, data_dir), "weighted")
+    return cohort_recommendations(*_both_sides(spark, data_dir), "weighted")
 
 
 def survey_recommend_centered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_recommendations(*_inputs(spark, data_dir), "centered")
+    return cohort_recommendations(*_both_sides(spark, data_dir), "centered")
 
 
-def cohort_cross_validation(sheets: DataFrame, lines: DataFrame, k: int = K) -> DataFrame:
+def cohort_cross_validation(item_side: DataFrame, k: int = K) -> DataFrame:
     """Five-fold cross-validated mean-centred error per cohort on its
     latest ``item_rows`` ratings."""
-    rated = _item_rows_ratings(sheets, lines).select(*BY, "user_id", "item_id", "rating")
+    rated = item_side.select(*BY, "user_id", "item_id", "rating")
     result = evaluation.cross_validate(rated, by=BY, k_neighbours=k)
     users = rated.groupBy(*BY).agg(F.count_distinct("user_id").alias("n_users"))
     return users.join(result.drop("n_users"), BY, "left").select(
@@ -142,24 +154,29 @@ def cohort_cross_validation(sheets: DataFrame, lines: DataFrame, k: int = K) ->
 
 
 def survey_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_cross_validation(*_inputs(spark, data_dir))
+    return cohort_cross_validation(cohort_layout_ratings(spark, data_dir, surveys.ITEM_ROWS))
 
 
 def demo_sections(
-    sheets: DataFrame, lines: DataFrame, cohorts: list[int] | None = None, k: int = K, top: int = TOP
+    user_side: DataFrame,
+    item_side: DataFrame,
+    cohorts: list[int] | None = None,
+    k: int = K,
+    top: int = TOP,
 ) -> dict[str, DataFrame]:
     """The demo's four result tables, optionally for chosen cohorts only."""
     if cohorts is not None:
-        sheets = sheets.where(F.col("cohort_id").isin(cohorts))
+        user_side = user_side.where(F.col("cohort_id").isin(cohorts))
+        item_side = item_side.where(F.col("cohort_id").isin(cohorts))
     cols = ["cohort_id", "user_id", "rank", "ref", "value"]
-    near = cohort_neighbours(sheets, lines, k).select(
+    near = cohort_neighbours(user_side, k).select(
         *BY, "user_id", "rank", F.col("neighbour_id").alias("ref"), F.col("similarity").alias("value")
     )
     out = {"neighbours": near.select(*cols)}
     for method, name in (("weighted", "weighted"), ("centered", "centered")):
-        recs = cohort_recommendations(sheets, lines, method, k, top)
+        recs = cohort_recommendations(user_side, item_side, method, k, top)
         out[name] = recs.select(*BY, "user_id", "rank", F.col("item_id").alias("ref"), F.col("score").alias("value"))
-    error = cohort_cross_validation(sheets, lines, k).select(
+    error = cohort_cross_validation(item_side, k).select(
         *BY,
         F.lit(None).cast("string").alias("user_id"),
         F.col("n_folds").alias("rank"),
@@ -180,9 +197,8 @@ def run_survey_demo(
 ) -> DataFrame:
     """Write one table per section under ``out_dir`` (a new complete version
     each run) and return their union."""
-    sheets, lines = _inputs(spark, data_dir)
     written = []
-    for name, df in demo_sections(sheets, lines, cohorts, k, top).items():
+    for name, df in demo_sections(*_both_sides(spark, data_dir), cohorts, k, top).items():
         written.append(VersionedTable(spark, f"{out_dir}/{name}").write(df))
     union = written[0]
     for df in written[1:]:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from neighbourly.functions.columns import clean_rating, label_item_id, label_title
 
-# A comma followed by an even number of double quotes up to the end of the
-# line is a cell separator; commas inside quoted cells are followed by an
-# odd number.
-CELL_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV cell with the comma before it: a double-quoted cell, where ""
+# stands for a quote, or any run of non-commas. The line gets a leading comma
+# so that every cell has one; matching cells left to right is linear in the
+# line length.
+CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 USER_ROWS = "user_rows"
 ITEM_ROWS = "item_rows"
@@ -34,7 +35,7 @@ def _unquote(cell: Column) -> Column:
 def split_cells(line: Column) -> Column:
     """CSV cells of one line: a trailing carriage return is dropped, cells
     split at unquoted commas and unquoted ('""' inside quotes is a quote)."""
-    return F.transform(F.split(_without_cr(line), CELL_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), _without_cr(line)), F.lit(CELL_PATTERN), 1), _unquote)
 
 
 def _without_cr(line: Column) -> Column:

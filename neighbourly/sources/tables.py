@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +53,47 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(warehouse, "neighbourly")
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output folder of one job over one input folder. The input folder is
-    part of the name so that runs over different inputs never mix."""
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]
+def job_folder(spark: SparkSession, job: str, data_dir: str, inputs: str = "") -> str:
+    """Output folder of one job over one input folder. The input folder (and
+    ``inputs``, a fingerprint of the input files when given) is part of the
+    name so that runs over different inputs never mix."""
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir) + "|" + inputs).hex[:12]
     return os.path.join(output_root(spark), job, tag)
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A digest of the files behind the named tables: every file's path,
+    length and modification time. Any rewrite of an input changes it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def materialized(
+    spark: SparkSession, job: str, data_dir: str, inputs: list[str], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table ``build()`` computes from the named input tables, written
+    once per version of those inputs and read back by every later call.
+
+    Jobs that share an expensive intermediate (the current ratings, a fitted
+    neighbourhood) read it as a column-pruned parquet scan instead of
+    recomputing it in every plan; a changed input gets a new folder, so a
+    stale result is never served.
+    """
+    table = VersionedTable(spark, job_folder(spark, job, data_dir, input_fingerprint(spark, data_dir, inputs)))
+    if table.exists():
+        return table.read()
+    return table.write(build())
+
+
 class VersionedTable:
     """A parquet table kept as a folder of complete versions.
 
