@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neighbourly.functions.columns import fold_of, item_order_key
-from neighbourly.operators.predict import Formula, formula_of, pair_evidence, predict
+from neighbourly.operators.predict import Formula, pair_evidence, predict
 from neighbourly.operators.ranking import rank_within_groups
 from neighbourly.operators.similarity import BLOCK_SIZE, blocked_item_join, pair_sums, similarity_from_sums
 from neighbourly.operators.neighbours import top_neighbours
@@ -299,7 +299,7 @@ def cross_validated_user_errors(
     by = by or []
     flagged = holdout_flags(ratings, order=order, rule=rule, by=by)
     model = refit_all_folds(flagged, k_neighbours, folds, seed, by=by, block_size=block_size)
-    predictions = predict(fold_evidence(model, by), formula_of(method), by=by)
+    predictions = predict(fold_evidence(model, by), method, by=by, max_rank=k_neighbours)
     return user_rmse(model.requests, predictions, by=by)
 
 
@@ -317,7 +317,7 @@ def cross_validate_methods(ratings: DataFrame, k_neighbours: int = 5, **options)
     evidence = fold_evidence(model)
     per_method = []
     for name, formula in (("centered", "centered"), ("weighted", "weighted")):
-        predictions = predict(evidence, formula_of(formula)).withColumn("method", F.lit(name))
+        predictions = predict(evidence, formula, max_rank=k_neighbours).withColumn("method", F.lit(name))
         per_method.append(predictions)
     predictions = per_method[0].unionByName(per_method[1])
     requests = model.requests.withColumn("method", F.explode(F.array(F.lit("centered"), F.lit("weighted"))))
@@ -334,7 +334,7 @@ def tune_neighbour_count(ratings: DataFrame, max_k: int = 10, **options) -> Data
     evidence = fold_evidence(model).withColumn(
         "k", F.explode(F.sequence(F.col("rank"), F.lit(max_k)))
     )
-    predictions = predict(evidence, "centered", by=["k"])
+    predictions = predict(evidence, "centered", by=["k"], max_rank=max_k)
     ks = F.explode(F.sequence(F.lit(1), F.lit(max_k))).alias("k")
     requests = model.requests.select(ks, "*")
     errors = user_rmse(requests, predictions, by=["k"])
@@ -350,15 +350,17 @@ def no_refit_user_errors(
     method: str | Formula = "centered",
     folds: int = 5,
     seed: int = 1,
+    max_rank: int | None = None,
 ) -> DataFrame:
     """Per-user errors when held-out ratings are scored by the model fitted
-    on all ratings (which has seen them)."""
+    on all ratings (which has seen them). ``max_rank``: the k of
+    ``neighbours``, if known."""
     flagged = holdout_flags(ratings)
     requests = flagged.where(F.col("held_out")).select(
         fold_of(F.col("user_id"), folds, seed).alias("fold"), "user_id", "item_id", "rating"
     )
     evidence = pair_evidence(neighbours, ratings, means, requests)
-    return user_rmse(requests, predict(evidence, formula_of(method)))
+    return user_rmse(requests, predict(evidence, method, max_rank=max_rank))
 
 
 Splitter = Callable[[DataFrame], DataFrame]

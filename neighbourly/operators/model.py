@@ -72,20 +72,20 @@ class FittedNeighbourhoodModel:
 
     def predict_all(self, method: str | Formula | None = None) -> DataFrame:
         """Predictions for every (user, movie) some neighbour rated."""
-        return predict(self.evidence(), method or self.method, self.by)
+        return predict(self.evidence(), method or self.method, self.by, max_rank=self.k)
 
     def predict(self, pairs: DataFrame, method: str | Formula | None = None) -> DataFrame:
         """``pairs`` with a ``prediction`` column (null where none exists)."""
         keys = [*self.by, "user_id", "item_id"]
         evidence = pair_evidence(self.neighbours, self.ratings, self.means, pairs, self.by)
-        predicted = predict(evidence, method or self.method, self.by).select(*keys, "prediction")
+        predicted = predict(evidence, method or self.method, self.by, max_rank=self.k).select(*keys, "prediction")
         return pairs.join(predicted, keys, "left")
 
     def predict_both(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with ``weighted`` and ``centered`` predictions."""
         keys = [*self.by, "user_id", "item_id"]
         evidence = pair_evidence(self.neighbours, self.ratings, self.means, pairs, self.by)
-        predicted = predict_both(evidence, self.by).drop("n_evidence")
+        predicted = predict_both(evidence, self.by, max_rank=self.k).drop("n_evidence")
         return pairs.join(predicted, keys, "left")
 
     def recommend(

@@ -31,7 +31,7 @@ EVIDENCE_COLUMNS = [
 Formula = Callable[[], Column]
 
 
-def weighted_formula() -> Column:
+def weighted_formula(max_rank: int | None = None) -> Column:
     """Similarity-weighted mean of the neighbours' ratings; null when the
     signed similarities sum to zero."""
     w = similarity_weight(F.col("similarity"))
@@ -39,7 +39,25 @@ def weighted_formula() -> Column:
     return F.when(total != 0, F.sum(w * F.col("rating")) / total)
 
 
-def centered_formula() -> Column:
+def rank_ordered_sum(term: Column, max_rank: int | None = None) -> Column:
+    """Sum of ``term`` over a group's evidence rows, added in neighbour-rank
+    order so that the floating-point result does not depend on row order.
+
+    With ``max_rank`` (every rank is 1..max_rank, one row per rank, as in
+    the evidence of a top-k model) the sum is max_rank conditional sums
+    added in rank order, a plain hash aggregate; a missing rank adds 0.0,
+    which changes nothing. Without it the terms are collected and sorted.
+    """
+    if max_rank is None:
+        entries = F.array_sort(F.collect_list(F.struct(F.col("rank"), term.alias("term"))))
+        return F.aggregate(entries, F.lit(0.0), lambda acc, x: acc + x["term"])
+    total = F.lit(0.0)
+    for r in range(1, max_rank + 1):
+        total = total + F.coalesce(F.sum(F.when(F.col("rank") == r, term)), F.lit(0.0))
+    return total
+
+
+def centered_formula(max_rank: int | None = None) -> Column:
     """The user's mean plus the similarity-weighted deviation of each
     neighbour's rating from that neighbour's overall mean; null when the
     signed similarities sum to zero.
@@ -49,28 +67,30 @@ def centered_formula() -> Column:
     """
     w = similarity_weight(F.col("similarity"))
     total = F.sum(w)
-    term = F.struct(F.col("rank"), (w * (F.col("rating") - F.col("neighbour_mean"))).alias("term"))
-    ordered = F.array_sort(F.collect_list(term))
-    deviation = F.aggregate(ordered, F.lit(0.0), lambda acc, x: acc + x["term"])
+    deviation = rank_ordered_sum(w * (F.col("rating") - F.col("neighbour_mean")), max_rank)
     return F.when(total != 0, F.max("user_mean") + deviation / total)
 
 
-def absolute_weight_formula() -> Column:
+def absolute_weight_formula(max_rank: int | None = None) -> Column:
     """Mean-centred prediction normalised by the sum of absolute
     similarities (Resnick et al., 1994); null when no neighbour has a
     non-zero similarity. An example of a caller-supplied formula."""
     w = similarity_weight(F.col("similarity"))
     total = F.sum(F.abs(w))
-    term = F.struct(F.col("rank"), (w * (F.col("rating") - F.col("neighbour_mean"))).alias("term"))
-    deviation = F.aggregate(F.array_sort(F.collect_list(term)), F.lit(0.0), lambda acc, x: acc + x["term"])
+    deviation = rank_ordered_sum(w * (F.col("rating") - F.col("neighbour_mean")), max_rank)
     return F.when(total != 0, F.max("user_mean") + deviation / total)
 
 
-FORMULAS: dict[str, Formula] = {"weighted": weighted_formula, "centered": centered_formula}
+FORMULAS = {"weighted": weighted_formula, "centered": centered_formula}
 
 
-def formula_of(method: str | Formula) -> Formula:
-    return FORMULAS[method] if isinstance(method, str) else method
+def formula_of(method: str | Formula, max_rank: int | None = None) -> Formula:
+    """A zero-argument formula: a built-in one by name (told the largest
+    neighbour rank, when known) or the caller's own."""
+    if isinstance(method, str):
+        built_in = FORMULAS[method]
+        return lambda: built_in(max_rank)
+    return method
 
 
 def neighbour_ratings(
@@ -93,24 +113,28 @@ def neighbour_ratings(
 
 
 def predict(
-    evidence: DataFrame, method: str | Formula = "centered", by: list[str] | None = None
+    evidence: DataFrame,
+    method: str | Formula = "centered",
+    by: list[str] | None = None,
+    max_rank: int | None = None,
 ) -> DataFrame:
     """One prediction per (user, movie) that some neighbour rated, with the
-    number of neighbours behind it. Not rounded and not clamped."""
+    number of neighbours behind it. Not rounded and not clamped.
+    ``max_rank``: the largest neighbour rank in the evidence (k), if known."""
     by = by or []
-    formula = formula_of(method)
+    formula = formula_of(method, max_rank)
     return evidence.groupBy(*by, "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n_evidence"), formula().alias("prediction")
     )
 
 
-def predict_both(evidence: DataFrame, by: list[str] | None = None) -> DataFrame:
+def predict_both(evidence: DataFrame, by: list[str] | None = None, max_rank: int | None = None) -> DataFrame:
     """Both built-in predictions from one pass over the evidence."""
     by = by or []
     return evidence.groupBy(*by, "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("n_evidence"),
-        weighted_formula().alias("weighted"),
-        centered_formula().alias("centered"),
+        weighted_formula(max_rank).alias("weighted"),
+        centered_formula(max_rank).alias("centered"),
     )
 
 
@@ -144,10 +168,11 @@ def predict_requests(
     neighbours: DataFrame,
     ratings: DataFrame,
     means: DataFrame,
+    max_rank: int | None = None,
 ) -> DataFrame:
     """Both predictions for every request row; null where none exists."""
     evidence = pair_evidence(neighbours, ratings, means, requests)
-    predicted = predict_both(evidence).drop("n_evidence")
+    predicted = predict_both(evidence, max_rank=max_rank).drop("n_evidence")
     return requests.select("request_id", "user_id", "item_id").join(
         predicted, ["user_id", "item_id"], "left"
     ).select("request_id", "user_id", "item_id", "weighted", "centered")

@@ -199,7 +199,7 @@ def predict_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _model(spark, data_dir)
     requests = read_table(spark, data_dir, "rating_requests")
-    return predict.predict_requests(requests, model.neighbours, model.ratings, model.means)
+    return predict.predict_requests(requests, model.neighbours, model.ratings, model.means, max_rank=model.k)
 
 
 def recommend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def ranked_predictions(spark: SparkSession, data_dir: str, top: int = 0) -> Data
     """Ranked lists of both formulas, with a method column."""
     model = _model(spark, data_dir)
     evidence = model.evidence()
-    both = predict.predict_both(evidence)
+    both = predict.predict_both(evidence, max_rank=model.k)
     titles = _titles(spark, data_dir)
     lists = []
     for method in ("weighted", "centered"):
@@ -283,7 +283,7 @@ def focus_user_recommendations(
         neighbours=model.neighbours.join(focus, "user_id", "left_semi"),
         k=k,
     )
-    both = predict.predict_both(focused.evidence())
+    both = predict.predict_both(focused.evidence(), max_rank=focused.k)
     titles = _titles(spark, data_dir)
     out = []
     for method in ("weighted", "centered"):
@@ -338,7 +338,7 @@ def cross_validate_predicted_only(spark: SparkSession, data_dir: str) -> DataFra
 
 def cross_validate_no_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _model(spark, data_dir)
-    errors = evaluation.no_refit_user_errors(model.ratings, model.neighbours, model.means)
+    errors = evaluation.no_refit_user_errors(model.ratings, model.neighbours, model.means, max_rank=model.k)
     return evaluation.overall_error(evaluation.fold_errors(errors)).select("n_folds", "error")
 
 
@@ -398,7 +398,7 @@ def score_requests_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
         saved = save_model(spark, data_dir, root)
     model = FittedNeighbourhoodModel.load(spark, saved)
     requests = read_table(spark, data_dir, "rating_requests")
-    return predict.predict_requests(requests, model.neighbours, model.ratings, model.means)
+    return predict.predict_requests(requests, model.neighbours, model.ratings, model.means, max_rank=model.k)
 
 
 # -- approximate -------------------------------------------------------------

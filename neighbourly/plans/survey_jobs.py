@@ -117,7 +117,7 @@ def cohort_recommendations(
     top_n = cohort_neighbours(user_side, k)
     means = profiles.user_means(user_side.select(*BY, "user_id", "item_id", "rating"), BY)
     evidence = predict.neighbour_ratings(top_n, item_side.select(*BY, "user_id", "item_id", "rating"), means, BY)
-    predictions = predict.predict(evidence, method, BY)
+    predictions = predict.predict(evidence, method, BY, max_rank=k)
     titles = item_side.groupBy(*BY, "item_id").agg(F.min_by("title", "line_no").alias("title"))
     return predict.recommend(predictions, top, titles, by=BY).select(
         *BY, "user_id", "rank", "item_id", "title", "score"

@@ -102,3 +102,15 @@ def test_recommend_can_exclude_rated_items(spark):
     model = NeighbourhoodModel(k=5).fit(r)
     top = predict.recommend(model.predict_all(), top=3, exclude=r).where("user_id = 'a'").collect()
     assert {x.item_id for x in top} == {"5"}
+
+
+def test_rank_bounded_sum_equals_collected_sum(spark):
+    # Terms chosen so that floating-point addition order matters.
+    rows = [("u", "i", f"n{r}", r, s, x, 0.0, m, 3.0) for r, s, x, m in
+            [(1, 0.9, 5.0, 3.3333333333333335), (2, 0.7, 1.0, 2.1), (4, -0.3, 4.5, 4.7), (5, 0.1, 0.5, 1.05)]]
+    ev = spark.createDataFrame(rows, EVIDENCE_SCHEMA)
+    generic = predict.predict(ev, "centered").collect()[0].prediction
+    bounded = predict.predict(ev, "centered", max_rank=5).collect()[0].prediction
+    assert generic == bounded
+    plan = predict.predict(ev, "centered", max_rank=5)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
