@@ -219,6 +219,67 @@ PURCHASE_TOP_THREE = f"""WITH {PURCHASE_RATINGS},
 {_ranked('centered', titles=False)}"""
 
 
+def _held_out_sql(order: str, training: str) -> str:
+    return f"""WITH {CURRENT_RATINGS},
+placed AS (
+  SELECT user_id, item_id, rating,
+    CAST(row_number() OVER (PARTITION BY user_id ORDER BY {order}) AS INTEGER) AS position,
+    count(*) OVER (PARTITION BY user_id) AS c
+  FROM r_full)
+SELECT user_id, item_id, rating, position, position > {training} AS held_out FROM placed"""
+
+
+MOST_RECENT_TEN_HELD_OUT = _held_out_sql(f"rated_at ASC, {item_order_sql('item_id')}", "greatest(c - 10, 0)")
+
+TWO_THIRDS_KEPT = _held_out_sql(item_order_sql("item_id"), "greatest(c - 10, CAST(floor(2 * c / 3) AS BIGINT))")
+
+FOLD_TRAINING_RATINGS = f"""WITH {CURRENT_RATINGS},
+own AS (SELECT DISTINCT user_id, CAST(CAST('0x' || substr(md5('1:' || user_id), 1, 8) AS UBIGINT) % 5 AS INTEGER) AS own FROM r),
+placed AS (
+  SELECT user_id, item_id, rating,
+    row_number() OVER (PARTITION BY user_id ORDER BY {item_order_sql('item_id')}) AS position,
+    count(*) OVER (PARTITION BY user_id) AS c
+  FROM r)
+SELECT CAST(f.fold AS INTEGER) AS fold, p.user_id, p.item_id, p.rating
+FROM placed p JOIN own USING (user_id) CROSS JOIN (SELECT range AS fold FROM range(5)) f
+WHERE own.own <> f.fold OR p.position <= greatest(p.c - 10, 0)"""
+
+DIRECTED_EDGES = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+{EDGES}
+SELECT user_id, neighbour_id, n_shared, similarity, neighbour_shared_mean, neighbour_mean FROM edges"""
+
+REQUESTED_PREDICTIONS = f"""WITH {CURRENT_RATINGS},
+{PIPELINE}
+SELECT q.request_id, q.user_id, q.item_id, p.weighted, p.centered
+FROM rating_requests q LEFT JOIN predictions p ON p.user_id = q.user_id AND p.item_id = q.item_id"""
+
+TOP_THREE_UNRATED = f"""WITH {CURRENT_RATINGS},
+{PIPELINE.replace("FROM evidence GROUP BY user_id, item_id)", "FROM evidence e WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = e.user_id AND r.item_id = e.item_id) GROUP BY user_id, item_id)")}
+{_ranked('centered', titles=True)}"""
+
+PAIR_WORK_PER_ITEM = f"""WITH {CURRENT_RATINGS},
+counts AS (SELECT item_id, count(*) AS n_raters FROM r GROUP BY item_id),
+pairs AS (SELECT item_id, n_raters, n_raters * (n_raters - 1) // 2 AS n_pairs FROM counts),
+total AS (SELECT sum(n_pairs) AS t FROM pairs)
+SELECT item_id, n_raters, n_pairs, CASE WHEN t > 0 THEN n_pairs / t ELSE 0.0 END AS pair_share FROM pairs, total"""
+
+MUTUAL_TOP_FIVE = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+{TOP_NEIGHBOURS}
+SELECT a.user_id AS user_a, a.neighbour_id AS user_b, a.similarity, a.rank AS rank_a, b.rank AS rank_b
+FROM top a JOIN top b ON a.neighbour_id = b.user_id AND b.neighbour_id = a.user_id
+WHERE a.user_id < a.neighbour_id"""
+
+SHARED_RATINGS = f"""WITH {CURRENT_RATINGS}
+SELECT a.user_id AS user_a, b.user_id AS user_b, a.item_id, a.rating AS rating_a, b.rating AS rating_b
+FROM r a JOIN r b ON a.item_id = b.item_id AND a.user_id < b.user_id"""
+
+ALL_USER_PAIRS = f"""WITH {CURRENT_RATINGS},
+u AS (SELECT DISTINCT user_id FROM r)
+SELECT a.user_id AS user_a, b.user_id AS user_b FROM u a JOIN u b ON a.user_id < b.user_id"""
+
+
 ORACLES: dict[str, str] = {
     "dedupe_feed": FEED_DEDUPED,
     "clean_ratings": FEED_CLEANED_RATINGS,
@@ -236,4 +297,14 @@ ORACLES: dict[str, str] = {
     "holdout_split": LAST_TEN_HELD_OUT,
     "purchase_ratings": PURCHASE_DERIVED_RATINGS,
     "purchase_top_items": PURCHASE_TOP_THREE,
+    "holdout_split_by_time": MOST_RECENT_TEN_HELD_OUT,
+    "holdout_split_two_thirds": TWO_THIRDS_KEPT,
+    "training_set": FOLD_TRAINING_RATINGS,
+    "neighbour_edges": DIRECTED_EDGES,
+    "predict_requests": REQUESTED_PREDICTIONS,
+    "recommend_unrated": TOP_THREE_UNRATED,
+    "co_rating_load": PAIR_WORK_PER_ITEM,
+    "mutual_neighbours": MUTUAL_TOP_FIVE,
+    "co_ratings": SHARED_RATINGS,
+    "user_pairs": ALL_USER_PAIRS,
 }
