@@ -139,3 +139,23 @@ def test_feed_keeps_the_latest_valid_rating(spark):
     quarantined = {r.event_id: r.reason for r in feed.feed_quarantine(events).collect()}
     assert quarantined == {4: "bad_rating", 5: "no_label", 7: "no_item_id"}
     assert feed.dedupe_feed(events).count() == 7
+
+
+def test_csv_files_load_in_both_layouts(spark, tmp_path):
+    from neighbourly.sources import csv_files
+
+    item_file = tmp_path / "item" / "m.csv"
+    user_file = tmp_path / "user" / "u.csv"
+    item_file.parent.mkdir()
+    user_file.parent.mkdir()
+    item_file.write_bytes("\r\n".join(line.rstrip("\r") for line in ITEM_ROWS_SAMPLE).encode())
+    user_file.write_text("\n".join(USER_ROWS_SAMPLE))
+    items = csv_files.read_item_matrix(spark, str(item_file.parent))
+    users = csv_files.read_user_matrix(spark, str(user_file.parent))
+    rows = items.collect()
+    assert len(rows) == 6 and sum(r.rating is None for r in rows) == 2
+    assert "007" in {r.user_id for r in rows}
+    cols = ["user_id", "item_id", "title", "rating"]
+    a = items.where("rating is not null").select(cols)
+    b = users.where("rating is not null").select(cols)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
