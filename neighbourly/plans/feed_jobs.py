@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from neighbourly.operators import approx, evaluation, graph, neighbours, predict, profiles, similarity
 from neighbourly.operators.model import FittedNeighbourhoodModel, NeighbourhoodModel
 from neighbourly.sources import feed
-from neighbourly.sources.tables import VersionedTable, job_folder, materialized, read_table
+from neighbourly.sources.tables import VersionedTable, input_fingerprint, job_folder, materialized, read_table
 
 K = 5
 TOP = 3
@@ -24,12 +24,20 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_events")
 
 
+def feed_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the feed job writes R and the quarantine for this version of
+    the feed."""
+    return job_folder(spark, "feed", data_dir, input_fingerprint(spark, data_dir, ["rating_events"]))
+
+
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R with its title, rated_at and event_id columns, built once per
-    version of the feed and shared by every job over it."""
-    return materialized(
-        spark, "current_ratings", data_dir, ["rating_events"], lambda: feed.ingest_rating_feed(events(spark, data_dir))
-    )
+    """R with its title, rated_at and event_id columns: the table the feed
+    job wrote for this version of the feed, running the job first when it
+    has not run yet. Every job over the feed starts from it."""
+    table = VersionedTable(spark, f"{feed_folder(spark, data_dir)}/ratings")
+    if table.exists():
+        return table.read()
+    return ingest_rating_feed(spark, data_dir)
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +101,7 @@ def write_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def ingest_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_ingest(spark, data_dir, job_folder(spark, "feed", data_dir))
+    return write_ingest(spark, data_dir, feed_folder(spark, data_dir))
 
 
 # -- profiles and aggregates -------------------------------------------------
