@@ -118,7 +118,7 @@ PREDICTIONS = """predictions AS (
       + list_reduce(list(w * (rating - neighbour_mean) ORDER BY rank), lambda a, x: a + x) / sum(w) END AS centered
   FROM evidence GROUP BY user_id, item_id)"""
 
-PIPELINE = f"{SIMILARITIES},\n{TOP_NEIGHBOURS},\n{EVIDENCE},\n{PREDICTIONS}"
+PREDICTION_CHAIN = f"{SIMILARITIES},\n{TOP_NEIGHBOURS},\n{EVIDENCE},\n{PREDICTIONS}"
 
 
 def _ranked(method: str, titles: bool) -> str:
@@ -170,19 +170,19 @@ SELECT * FROM top"""
 # -- predictions and recommendations ---------------------------------------------------
 
 WEIGHTED_PREDICTIONS = f"""WITH {CURRENT_RATINGS},
-{PIPELINE}
+{PREDICTION_CHAIN}
 SELECT user_id, item_id, n_evidence, weighted AS prediction FROM predictions"""
 
 MEAN_CENTRED_PREDICTIONS = f"""WITH {CURRENT_RATINGS},
-{PIPELINE}
+{PREDICTION_CHAIN}
 SELECT user_id, item_id, n_evidence, centered AS prediction FROM predictions"""
 
 TOP_THREE_WEIGHTED = f"""WITH {CURRENT_RATINGS},
-{PIPELINE}
+{PREDICTION_CHAIN}
 {_ranked('weighted', titles=True)}"""
 
 TOP_THREE_MEAN_CENTRED = f"""WITH {CURRENT_RATINGS},
-{PIPELINE}
+{PREDICTION_CHAIN}
 {_ranked('centered', titles=True)}"""
 
 # -- evaluation -----------------------------------------------------------------------
@@ -215,7 +215,7 @@ PURCHASE_DERIVED_RATINGS = f"""WITH {PURCHASE_RATINGS}
 SELECT * FROM r"""
 
 PURCHASE_TOP_THREE = f"""WITH {PURCHASE_RATINGS},
-{PIPELINE}
+{PREDICTION_CHAIN}
 {_ranked('centered', titles=False)}"""
 
 
@@ -250,12 +250,12 @@ DIRECTED_EDGES = f"""WITH {CURRENT_RATINGS},
 SELECT user_id, neighbour_id, n_shared, similarity, neighbour_shared_mean, neighbour_mean FROM edges"""
 
 REQUESTED_PREDICTIONS = f"""WITH {CURRENT_RATINGS},
-{PIPELINE}
+{PREDICTION_CHAIN}
 SELECT q.request_id, q.user_id, q.item_id, p.weighted, p.centered
 FROM rating_requests q LEFT JOIN predictions p ON p.user_id = q.user_id AND p.item_id = q.item_id"""
 
 TOP_THREE_UNRATED = f"""WITH {CURRENT_RATINGS},
-{PIPELINE.replace("FROM evidence GROUP BY user_id, item_id)", "FROM evidence e WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = e.user_id AND r.item_id = e.item_id) GROUP BY user_id, item_id)")}
+{PREDICTION_CHAIN.replace("FROM evidence GROUP BY user_id, item_id)", "FROM evidence e WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = e.user_id AND r.item_id = e.item_id) GROUP BY user_id, item_id)")}
 {_ranked('centered', titles=True)}"""
 
 PAIR_WORK_PER_ITEM = f"""WITH {CURRENT_RATINGS},
