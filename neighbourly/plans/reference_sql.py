@@ -99,13 +99,15 @@ EDGES = """edges AS (
   UNION ALL
   SELECT user_b, user_a, n_shared, similarity, shared_mean_a, mean_a FROM sims)"""
 
-TOP_NEIGHBOURS = f"""{EDGES},
-top AS (
+TOP_FIVE = """top AS (
   SELECT user_id, CAST(rank AS INTEGER) AS rank, neighbour_id, n_shared, similarity,
     neighbour_shared_mean, neighbour_mean FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, neighbour_id ASC) AS rank
     FROM edges WHERE similarity IS NOT NULL) WHERE rank <= 5)"""
 
+TOP_NEIGHBOURS = f"""{EDGES},
+{TOP_FIVE}"""
+
 EVIDENCE = """evidence AS (
   SELECT t.user_id, r.item_id, t.neighbour_id, t.rank, t.similarity, r.rating, t.neighbour_mean,
     m.mean_rating AS user_mean, CAST(round(t.similarity * 1000) AS BIGINT) AS w
@@ -280,6 +282,98 @@ u AS (SELECT DISTINCT user_id FROM r)
 SELECT a.user_id AS user_a, b.user_id AS user_b FROM u a JOIN u b ON a.user_id < b.user_id"""
 
 
+ALL_PAIR_SIMILARITIES = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+u AS (SELECT user_id, mean_rating FROM means)
+SELECT a.user_id AS user_a, b.user_id AS user_b, coalesce(s.n_shared, 0) AS n_shared, s.similarity,
+  s.shared_mean_a, s.shared_mean_b, a.mean_rating AS mean_a, b.mean_rating AS mean_b
+FROM u a JOIN u b ON a.user_id < b.user_id
+LEFT JOIN sims s ON s.user_a = a.user_id AND s.user_b = b.user_id"""
+
+SIMILARITY_TENTHS = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES}
+SELECT CAST(least(floor(CAST(similarity AS DECIMAL(6, 3)) * 10), 9) / 10 AS DOUBLE) AS bucket,
+  count(*) AS n_pairs, count(*) FILTER (WHERE n_shared <= 2) AS n_small
+FROM sims GROUP BY 1"""
+
+USERS_WITHOUT_NEIGHBOURS = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+{TOP_NEIGHBOURS}
+SELECT m.user_id, m.n_ratings,
+  CASE WHEN EXISTS (SELECT 1 FROM edges e WHERE e.user_id = m.user_id) THEN 'undefined' ELSE 'no_overlap' END AS reason
+FROM means m WHERE NOT EXISTS (SELECT 1 FROM top t WHERE t.user_id = m.user_id)"""
+
+TOP_NEIGHBOURS_FIVE_SHARED = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+{EDGES.replace("FROM sims", "FROM sims WHERE n_shared >= 5")},
+{TOP_FIVE}
+SELECT * FROM top"""
+
+
+# Cross-validation restated fold by fold: the same chain as above, with the
+# fold as an extra key, over each fold's training rows only.
+FOLD_REFIT = f"""WITH {CURRENT_RATINGS},
+own AS (SELECT DISTINCT user_id, CAST(CAST('0x' || substr(md5('1:' || user_id), 1, 8) AS UBIGINT) % 5 AS INTEGER) AS own FROM r),
+placed AS (
+  SELECT user_id, item_id, rating,
+    row_number() OVER (PARTITION BY user_id ORDER BY {item_order_sql('item_id')}) AS position,
+    count(*) OVER (PARTITION BY user_id) AS c
+  FROM r),
+flagged AS (SELECT p.*, o.own, p.position > greatest(p.c - 10, 0) AS held_out FROM placed p JOIN own o USING (user_id)),
+train AS (
+  SELECT f.fold, user_id, item_id, rating FROM flagged CROSS JOIN (SELECT CAST(range AS INTEGER) AS fold FROM range(5)) f
+  WHERE own <> f.fold OR NOT held_out),
+requests AS (SELECT own AS fold, user_id, item_id, rating FROM flagged WHERE held_out),
+fmeans AS (SELECT fold, user_id, avg(rating) AS mean_rating FROM train GROUP BY fold, user_id),
+fco AS (
+  SELECT a.fold, a.user_id AS user_a, b.user_id AS user_b, a.rating AS x, b.rating AS y
+  FROM train a JOIN train b ON a.fold = b.fold AND a.item_id = b.item_id AND a.user_id < b.user_id),
+fsums AS (
+  SELECT fold, user_a, user_b, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx,
+    sum(y * y) AS syy, sum(x * y) AS sxy, min(x) AS mnx, max(x) AS mxx, min(y) AS mny, max(y) AS mxy
+  FROM fco GROUP BY fold, user_a, user_b),
+fsims AS (
+  SELECT s.fold, s.user_a, s.user_b,
+    CASE WHEN mnx < mxx AND mny < mxy AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+      THEN {_round3('least(1.0, greatest(-1.0, (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy))))')}
+    END AS similarity,
+    ma.mean_rating AS mean_a, mb.mean_rating AS mean_b
+  FROM fsums s JOIN fmeans ma ON ma.fold = s.fold AND ma.user_id = s.user_a
+  JOIN fmeans mb ON mb.fold = s.fold AND mb.user_id = s.user_b),
+fedges AS (
+  SELECT fold, user_a AS user_id, user_b AS neighbour_id, similarity, mean_b AS neighbour_mean FROM fsims
+  UNION ALL SELECT fold, user_b, user_a, similarity, mean_a FROM fsims),
+ftop AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY fold, user_id ORDER BY similarity DESC, neighbour_id ASC) AS rank
+    FROM fedges WHERE similarity IS NOT NULL) WHERE rank <= 5),
+fevidence AS (
+  SELECT q.fold, q.user_id, q.item_id, t.rank, tr.rating, t.neighbour_mean, m.mean_rating AS user_mean,
+    CAST(round(t.similarity * 1000) AS BIGINT) AS w
+  FROM requests q JOIN ftop t ON t.fold = q.fold AND t.user_id = q.user_id
+  JOIN train tr ON tr.fold = q.fold AND tr.user_id = t.neighbour_id AND tr.item_id = q.item_id
+  JOIN fmeans m ON m.fold = q.fold AND m.user_id = q.user_id),
+fpred AS (
+  SELECT fold, user_id, item_id,
+    CASE WHEN sum(w) <> 0 THEN max(user_mean)
+      + list_reduce(list(w * (rating - neighbour_mean) ORDER BY rank), lambda a, x: a + x) / sum(w) END AS prediction
+  FROM fevidence GROUP BY fold, user_id, item_id),
+user_errors AS (
+  SELECT q.fold, q.user_id, count(*) AS n_requested, count(p.prediction) AS n_predicted,
+    sqrt(coalesce(sum((q.rating - p.prediction) * (q.rating - p.prediction)), 0) / count(*)) AS rmse
+  FROM requests q LEFT JOIN fpred p USING (fold, user_id, item_id) GROUP BY q.fold, q.user_id),
+fold_error AS (SELECT fold, count(*) AS n_users, avg(rmse) AS error FROM user_errors GROUP BY fold)"""
+
+REFITTED_USER_ERRORS = f"""{FOLD_REFIT}
+SELECT fold, user_id, n_requested, n_predicted, rmse FROM user_errors"""
+
+REFITTED_FOLD_ERRORS = f"""{FOLD_REFIT}
+SELECT fold, n_users, error FROM fold_error"""
+
+CROSS_VALIDATED_ERROR = f"""{FOLD_REFIT}
+SELECT CAST(count(*) AS INTEGER) AS n_folds, avg(error) AS error FROM fold_error"""
+
+
 ORACLES: dict[str, str] = {
     "dedupe_feed": FEED_DEDUPED,
     "clean_ratings": FEED_CLEANED_RATINGS,
@@ -307,4 +401,11 @@ ORACLES: dict[str, str] = {
     "mutual_neighbours": MUTUAL_TOP_FIVE,
     "co_ratings": SHARED_RATINGS,
     "user_pairs": ALL_USER_PAIRS,
+    "pearson_similarity_all_pairs": ALL_PAIR_SIMILARITIES,
+    "similarity_histogram": SIMILARITY_TENTHS,
+    "cold_start_users": USERS_WITHOUT_NEIGHBOURS,
+    "top_neighbours_min_overlap": TOP_NEIGHBOURS_FIVE_SHARED,
+    "user_rmse": REFITTED_USER_ERRORS,
+    "fold_errors": REFITTED_FOLD_ERRORS,
+    "cross_validate": CROSS_VALIDATED_ERROR,
 }
