@@ -374,6 +374,68 @@ CROSS_VALIDATED_ERROR = f"""{FOLD_REFIT}
 SELECT CAST(count(*) AS INTEGER) AS n_folds, avg(error) AS error FROM fold_error"""
 
 
+
+def _ranked_all(method: str, limit: str) -> str:
+    return f"""SELECT user_id, '{method}' AS method, CAST(rank AS INTEGER) AS rank, item_id, t.title,
+  {_round3(method)} AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {method} DESC, {item_order_sql('item_id', 'DESC')}) AS rank
+  FROM predictions WHERE {method} IS NOT NULL) p
+LEFT JOIN (SELECT item_id, min(title) AS title FROM r_full GROUP BY item_id) t USING (item_id)
+{limit}"""
+
+
+FULL_RANKED_LISTS = f"""WITH {CURRENT_RATINGS},
+{PREDICTION_CHAIN}
+{_ranked_all('weighted', '')}
+UNION ALL
+{_ranked_all('centered', '')}"""
+
+FOCUS_NEIGHBOURS = f"""WITH {CURRENT_RATINGS},
+{SIMILARITIES},
+{TOP_NEIGHBOURS}
+SELECT user_id, rank, neighbour_id, similarity, neighbour_shared_mean, neighbour_mean FROM top
+WHERE user_id IN (SELECT user_id FROM focus_users)"""
+
+FOCUS_TOP_THREE = f"""WITH {CURRENT_RATINGS},
+{PREDICTION_CHAIN},
+lists AS (
+  {_ranked_all('weighted', 'WHERE rank <= 3')}
+  UNION ALL
+  {_ranked_all('centered', 'WHERE rank <= 3')})
+SELECT * FROM lists WHERE user_id IN (SELECT user_id FROM focus_users)"""
+
+TOP_THREE_REACH = f"""WITH {CURRENT_RATINGS},
+{PREDICTION_CHAIN},
+lists AS (
+  {_ranked_all('weighted', 'WHERE rank <= 3')}
+  UNION ALL
+  {_ranked_all('centered', 'WHERE rank <= 3')}),
+totals AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items FROM r),
+methods AS (SELECT * FROM (VALUES ('weighted'), ('centered')) m(method)),
+reach AS (SELECT method, count(DISTINCT user_id) AS n_served, count(DISTINCT item_id) AS n_recommended FROM lists GROUP BY method)
+SELECT m.method, t.n_users, coalesce(x.n_served, 0) AS n_served, t.n_items, coalesce(x.n_recommended, 0) AS n_recommended,
+  CASE WHEN t.n_items > 0 THEN coalesce(x.n_recommended, 0) / t.n_items END AS item_share
+FROM methods m CROSS JOIN totals t LEFT JOIN reach x USING (method)"""
+
+SURVEY_FILE_VERSIONS = """WITH versions AS (
+  SELECT sheet_id, cohort_id, layout,
+    CAST(row_number() OVER (PARTITION BY cohort_id, layout ORDER BY uploaded_at DESC, sheet_id DESC) AS INTEGER) AS version
+  FROM sheets),
+keyed AS (SELECT l.sheet_id, s.cohort_id, s.layout, l.line_no, l.line FROM sheet_lines l JOIN sheets s USING (sheet_id)),
+sizes AS (SELECT sheet_id, count(*) AS n FROM sheet_lines GROUP BY sheet_id),
+same AS (
+  SELECT a.sheet_id AS sheet_a, b.sheet_id AS sheet_b, count(*) AS n_same
+  FROM keyed a JOIN keyed b ON a.cohort_id = b.cohort_id AND a.layout = b.layout
+    AND a.line_no = b.line_no AND a.line = b.line AND a.sheet_id <> b.sheet_id
+  GROUP BY 1, 2),
+identical AS (
+  SELECT sheet_a AS sheet_id, min(sheet_b) AS identical_to
+  FROM same JOIN sizes sa ON sa.sheet_id = sheet_a JOIN sizes sb ON sb.sheet_id = sheet_b
+  WHERE n_same = sa.n AND sa.n = sb.n GROUP BY 1)
+SELECT v.sheet_id, v.cohort_id, v.layout, v.version, i.identical_to
+FROM versions v LEFT JOIN identical i USING (sheet_id)"""
+
+
 ORACLES: dict[str, str] = {
     "dedupe_feed": FEED_DEDUPED,
     "clean_ratings": FEED_CLEANED_RATINGS,
@@ -408,4 +470,9 @@ ORACLES: dict[str, str] = {
     "user_rmse": REFITTED_USER_ERRORS,
     "fold_errors": REFITTED_FOLD_ERRORS,
     "cross_validate": CROSS_VALIDATED_ERROR,
+    "rank_all_predictions": FULL_RANKED_LISTS,
+    "focus_user_neighbours": FOCUS_NEIGHBOURS,
+    "focus_user_recommendations": FOCUS_TOP_THREE,
+    "recommendation_coverage": TOP_THREE_REACH,
+    "survey_file_versions": SURVEY_FILE_VERSIONS,
 }
