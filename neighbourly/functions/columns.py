@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 # A clean rating: optional sign, ASCII digits, optional point followed by digits.
 RATING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# Leading or trailing white space, as trimmed from titles and rating text.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space trimmed from both ends of titles and rating text: space, tab,
+# line feed, vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_space(text: Column) -> Column:
     """Remove white space at both ends of a string."""
-    return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clean_rating(text: Column) -> Column:
