@@ -1,11 +1,14 @@
-"""Connected components of the neighbour graph.
-
-Labels start as each vertex's smallest neighbour (or itself) and are
-improved by rounds of two steps: take the smallest label among the
-neighbours, then jump to the label of the label. Every round is a few joins
-and aggregates; the loop on the driver only counts changed labels. Lineage
-is cut each round with a reliable checkpoint in the session's checkpoint
-folder, so a lost executor never forces a recompute of earlier rounds.
+"""Connected components by alternating star contractions.
+
+The graph is kept as links from a vertex to a smaller one. Each round hangs
+every link's upper end below the smallest known neighbour of its lower end,
+then hangs all smaller neighbours of a vertex below the smallest of them.
+Links only move towards the component's smallest vertex, so the loop ends
+when nothing changes, after about log(n) rounds. A vertex that many links
+share is met by one row with its minimum, which is combined before the
+shuffle, and Spark can split that join. Every round is checkpointed in the
+session's checkpoint folder, so a lost executor never forces a recompute of
+earlier rounds.
 """
 
 from __future__ import annotations
@@ -16,42 +19,40 @@ from pyspark.sql import functions as F
 from neighbourly.sources.tables import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(vertex, component) for every vertex with an edge to another one in the
+    undirected graph of (src, dst); component is the smallest vertex."""
+    checkpoint_dir(edges.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _signature(links)
+    while True:
+        below = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+        raised = links.join(below, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+        lowest = raised.groupBy("high").agg(F.min("low").alias("least"))
+        gathered = raised.join(lowest, "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
+        links = gathered.where(F.col("high") != F.col("low")).distinct().checkpoint()
+        before, state = state, _signature(links)
+        if before == state:
+            break
+    roots = links.select(F.col("low").alias("vertex"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("vertex"), F.col("low").alias("component")).unionByName(roots)
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    mixed = F.xxhash64("high", "low").cast("decimal(38,0)")
+    return tuple(links.agg(F.count("*"), F.sum(mixed)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component, component_size) for every vertex of the
     undirected graph given by (src, dst) edges; component is the smallest
     vertex id of the component as text."""
-    checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    graph = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = graph.groupBy(F.col("src").alias("vertex")).agg(
-        F.least(F.col("vertex"), F.min("dst")).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            graph.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("offer")), "dst")
-            .groupBy(F.col("src").alias("vertex"))
-            .agg(F.min("offer").alias("offer"))
-        )
-        taken = labels.join(offered, "vertex", "left").select(
-            "vertex", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            taken.join(
-                taken.select(F.col("vertex").alias("label"), F.col("label").alias("far")), "label", "left"
-            )
-            .select("vertex", F.least(F.col("label"), F.coalesce(F.col("far"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.select("vertex", F.col("label").alias("old")), "vertex")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "vertex", F.col("label").alias("component"), "component_size"
-    )
+    labels = component_roots(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("vertex", "component", "component_size")
