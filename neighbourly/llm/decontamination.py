@@ -36,12 +36,13 @@ def _words(text: Column) -> Column:
 def _seeds(rows: DataFrame, key: str) -> DataFrame:
     """(key, at, seed) for every place and mask of ``words``."""
     hashes = F.transform("words", lambda w: F.xxhash64(w))
-    hashed = rows.where(F.size("words") >= SPAN).select(key, hashes.alias("hashes"))
+    hashed = rows.select(key, hashes.alias("hashes"))
 
     def at_place(at: Column) -> Column:
         return F.array(*[F.xxhash64(F.lit(n), *[F.get("hashes", at + i) for i in mask]) for n, mask in enumerate(MASKS)])
 
-    places = F.transform(F.sequence(F.lit(0), F.size("hashes") - SPAN), at_place)
+    last = F.size("hashes") - SPAN
+    places = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), at_place))
     return hashed.select(key, F.posexplode(places).alias("at", "seeds")).select(key, "at", F.explode("seeds").alias("seed"))
 
 
