@@ -16,8 +16,9 @@ from neighbourly.operators.profiles import user_means
 from neighbourly.operators.similarity import pair_sums, similarity_from_sums
 from neighbourly.functions.columns import round3
 
-# Relative standard deviation of the distinct-count sketch.
-RATER_COUNT_RSD = 0.01
+# Base-2 logarithm of the buckets of the distinct-count sketch; small counts
+# are exact and large ones within about 1%.
+RATER_COUNT_BUCKETS = 14
 
 # Rank accuracy of the median sketch: rank error at most n / accuracy.
 MEDIAN_ACCURACY = 10000
@@ -26,11 +27,11 @@ MEDIAN_ACCURACY = 10000
 CANDIDATE_BLOCK = 256
 
 
-def approx_item_raters(valid_rows: DataFrame, rsd: float = RATER_COUNT_RSD) -> DataFrame:
+def approx_item_raters(valid_rows: DataFrame, buckets: int = RATER_COUNT_BUCKETS) -> DataFrame:
     """Estimated distinct raters per movie in one aggregate pass over the
     raw valid rows (copies and re-ratings included)."""
     return valid_rows.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_raters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(buckets))).cast("long").alias("n_raters")
     )
 
 

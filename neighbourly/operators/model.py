@@ -63,7 +63,7 @@ class FittedNeighbourhoodModel:
     ratings: DataFrame
     means: DataFrame
     neighbours: DataFrame
-    k: int = 5
+    k: int
     method: str | Formula = "centered"
     by: list[str] = field(default_factory=list)
 

@@ -119,7 +119,7 @@ def similarity_histogram(similarities: DataFrame) -> DataFrame:
     """Pairs per tenth of similarity (1.0 counts in 0.9; undefined pairs in
     the null bucket), with the pairs resting on at most two shared movies."""
     tenths = F.floor(F.col("similarity").cast("decimal(6,3)") * 10)
-    bucket = (F.least(tenths, F.lit(9)).cast("decimal(6,1)") / 10).cast("double")
+    bucket = F.when(tenths.isNotNull(), (F.least(tenths, F.lit(9)).cast("decimal(6,1)") / 10).cast("double"))
     return (
         similarities.withColumn("bucket", bucket)
         .groupBy("bucket")

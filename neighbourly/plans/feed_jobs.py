@@ -116,7 +116,7 @@ def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).means
+    return profiles.user_means(ratings(spark, data_dir))
 
 
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,19 +388,25 @@ def save_model(spark: SparkSession, data_dir: str, out_dir: str, k: int = K) ->
     """Fit on R and save the model as a new version of ``out_dir``; the
     metadata is written last and marks the version complete."""
     path = VersionedTable(spark, out_dir, MODEL_MARKER).new_version_path()
-    _model(spark, data_dir, k).save(path, snapshot=data_dir)
+    _model(spark, data_dir, k).save(path, snapshot=input_fingerprint(spark, data_dir, ["rating_events"]))
     return path
 
 
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Models of one state of the feed; a grown feed has a folder of its own,
+    so requests are never answered from an outdated model."""
+    return job_folder(spark, "model", data_dir, input_fingerprint(spark, data_dir, ["rating_events"]))
+
+
 def fit_neighbourhood_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = save_model(spark, data_dir, job_folder(spark, "model", data_dir))
+    path = save_model(spark, data_dir, _model_folder(spark, data_dir))
     return FittedNeighbourhoodModel.load(spark, path).summary()
 
 
 def score_requests_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests from a saved model; the model is saved first when the
     folder holds none."""
-    root = job_folder(spark, "model", data_dir)
+    root = _model_folder(spark, data_dir)
     saved = VersionedTable(spark, root, MODEL_MARKER).current_path()
     if saved is None:
         saved = save_model(spark, data_dir, root)

@@ -292,7 +292,7 @@ LEFT JOIN sims s ON s.user_a = a.user_id AND s.user_b = b.user_id"""
 
 SIMILARITY_TENTHS = f"""WITH {CURRENT_RATINGS},
 {SIMILARITIES}
-SELECT CAST(least(floor(CAST(similarity AS DECIMAL(6, 3)) * 10), 9) / 10 AS DOUBLE) AS bucket,
+SELECT CASE WHEN similarity IS NOT NULL THEN CAST(least(floor(CAST(similarity AS DECIMAL(6, 3)) * 10), 9) / 10 AS DOUBLE) END AS bucket,
   count(*) AS n_pairs, count(*) FILTER (WHERE n_shared <= 2) AS n_small
 FROM sims GROUP BY 1"""
 

@@ -38,7 +38,18 @@ def read_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_header_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    return surveys.header_problems(*_inputs(spark, data_dir))
+    """Files, loaded or newly arrived, whose header is missing or whose first
+    line is data, with the reason."""
+    found = []
+    for source, lines, key in (("sheets", "sheet_lines", "sheet_id"), ("uploads", "upload_lines", "upload_id")):
+        files = read_table(spark, data_dir, source).withColumnRenamed(key, "sheet_id")
+        problems = surveys.header_problems(files, read_table(spark, data_dir, lines).withColumnRenamed(key, "sheet_id"))
+        found.append(
+            problems.join(files, "sheet_id").select(
+                F.lit(source).alias("source"), F.col("sheet_id").alias("file_id"), "cohort_id", "layout", "file_name", "reason"
+            )
+        )
+    return found[0].unionByName(found[1])
 
 
 def observed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

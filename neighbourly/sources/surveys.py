@@ -17,8 +17,8 @@ from neighbourly.functions.columns import clean_rating, label_item_id, label_tit
 # One CSV cell with the comma before it: a double-quoted cell, where ""
 # stands for a quote, or any run of non-commas. The line gets a leading comma
 # so that every cell has one; matching cells left to right is linear in the
-# line length.
-CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# line length, and the possessive repeat keeps long quoted cells off the stack.
+CELL_PATTERN = r',("(?:[^"]|"")*+"|[^,]*)'
 
 USER_ROWS = "user_rows"
 ITEM_ROWS = "item_rows"
@@ -60,25 +60,21 @@ def headers(parsed: DataFrame) -> DataFrame:
 
 
 def header_problems(sheets: DataFrame, lines: DataFrame) -> DataFrame:
-    """Files whose header is missing: no non-empty line, or a first line
-    that is data (a user id where a caption belongs in ``user_rows``, a
-    label where the empty corner cell belongs in ``item_rows``)."""
-    parsed = parsed_lines(sheets, lines)
-    first = headers(parsed).withColumn("corner", F.get(F.col("header"), 0))
-    looks_like_data = F.when(
-        F.col("layout") == USER_ROWS, F.col("corner").rlike(r"^\s*[0-9]+\s*$")
-    ).otherwise(F.col("corner") != "")
-    return (
-        sheets.select("sheet_id", "cohort_id", "layout")
-        .join(first, "sheet_id", "left")
-        .where(F.col("header").isNull() | looks_like_data)
-        .select(
-            "sheet_id",
-            "cohort_id",
-            "layout",
-            F.when(F.col("header").isNull(), F.lit("no_lines")).otherwise(F.lit("no_header")).alias("problem"),
-        )
+    """(sheet_id, reason) of files without a usable header: ``no_lines`` when
+    nothing but empty lines is there, ``data_first`` when the first line is
+    already data (a movie label in the corner of ``item_rows``; ratings but no
+    label in ``user_rows``), ``no_header`` when every cell after the first is
+    blank. A caption may be a number and a corner cell may hold text."""
+    first = headers(parsed_lines(sheets, lines))
+    later = F.slice("header", 2, F.size("header"))
+    rated = F.exists(later, lambda c: clean_rating(c).isNotNull()) & ~F.exists(later, lambda c: c.contains(":"))
+    data_first = F.when(F.col("layout") == ITEM_ROWS, F.get("header", F.lit(0)).contains(":")).otherwise(rated)
+    reason = (
+        F.when(F.col("header").isNull(), "no_lines")
+        .when(data_first, "data_first")
+        .when(F.forall(later, lambda c: F.regexp_replace(c, r"\s+", "") == ""), "no_header")
     )
+    return sheets.join(first, "sheet_id", "left").select("sheet_id", reason.alias("reason")).where("reason is not null")
 
 
 def unpivot_matrix(sheets: DataFrame, lines: DataFrame) -> DataFrame:
@@ -105,12 +101,9 @@ def unpivot_matrix(sheets: DataFrame, lines: DataFrame) -> DataFrame:
 
 def read_matrix(sheets: DataFrame, lines: DataFrame, layout: str) -> DataFrame:
     """Long rows (user, movie, rating) of every file of one layout, unrated
-    cells kept as null. Files without a header are left out (see
-    :func:`header_problems`)."""
-    chosen = sheets.where(F.col("layout") == layout).join(
-        header_problems(sheets, lines).select("sheet_id"), "sheet_id", "left_anti"
-    )
-    cells = unpivot_matrix(chosen, lines)
+    cells kept as null. The first non-empty line is the header, whatever it
+    holds; :func:`header_problems` lists the files where it is none."""
+    cells = unpivot_matrix(sheets.where(F.col("layout") == layout), lines)
     if layout == USER_ROWS:
         user, label = F.col("row_key"), F.col("column_key")
     else:
@@ -147,12 +140,15 @@ def observed_ratings(sheets: DataFrame, lines: DataFrame) -> DataFrame:
 def survey_labels(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     """Every movie label in the files: header cells of ``user_rows`` files
     and first cells of ``item_rows`` data lines."""
-    cells = unpivot_matrix(sheets, lines).join(sheets.select("sheet_id", "layout"), "sheet_id")
-    from_headers = (
-        cells.where(F.col("layout") == USER_ROWS).select(F.col("column_key").alias("label")).distinct()
+    parsed = parsed_lines(sheets, lines)
+    from_headers = headers(parsed.where(F.col("layout") == USER_ROWS)).select(
+        F.explode(F.slice("header", 2, F.size("header"))).alias("label")
+    )
+    by_line = parsed.where(F.col("layout") == ITEM_ROWS)
+    from_lines = by_line.join(headers(by_line).select("sheet_id", "header_line"), "sheet_id").where(
+        F.col("line_no") > F.col("header_line")
     )
-    from_lines = cells.where(F.col("layout") == ITEM_ROWS).select(F.col("row_key").alias("label")).distinct()
-    return from_headers.unionByName(from_lines)
+    return from_headers.unionByName(from_lines.select(F.get("cells", F.lit(0)).alias("label"))).distinct()
 
 
 def file_versions(sheets: DataFrame, lines: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 
+# Part of every stored table's folder name. Raise it when a change to cleaning
+# or similarity makes tables stored earlier differ from new ones.
+LOGIC_VERSION = 2
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one parquet table ``<data_dir>/<name>.parquet``.
 
@@ -47,17 +52,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder for tables written by the ready-made jobs: the session's
     warehouse folder, ``spark.sql.warehouse.dir``, under ``neighbourly``."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return os.path.join(warehouse, "neighbourly")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "neighbourly")
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str, inputs: str = "") -> str:
     """Output folder of one job over one input folder. The input folder (and
     ``inputs``, a fingerprint of the input files when given) is part of the
     name so that runs over different inputs never mix."""
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir) + "|" + inputs).hex[:12]
+    place = data_dir if ":" in data_dir else os.path.abspath(data_dir)
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, f"{place}|{inputs}|{LOGIC_VERSION}").hex[:12]
     return os.path.join(output_root(spark), job, tag)
 
 
