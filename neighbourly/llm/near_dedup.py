@@ -87,8 +87,11 @@ def _candidates(lists: DataFrame, threshold: float) -> DataFrame:
         F.min(F.struct("id", "n")), F.min(F.struct("n", "id")), F.max(F.struct("n", "id")), F.min(drawn), F.max(drawn)
     ).toDF("value", *"pqrst")
     found = [F.struct(F.col(f"{c}.id").alias("b"), F.col(f"{c}.n").alias("m")) for c in "pqrst"]
-    chosen = leaders.select("value", F.explode(F.array_distinct(F.array(*found))).alias("leader"))
-    led = long.join(chosen.select("value", "leader.b", "leader.m"), "value").where((F.col("id") != F.col("b")) & _alike(F.col("n"), F.col("m"), threshold))
+    chosen = leaders.select("value", F.array_distinct(F.array(*found)).alias("found"))
+    # a document meets the same leaders in many lists; each counts once
+    met_once = long.join(chosen, "value").groupBy("id", "n").agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"))
+    possible = F.filter("found", lambda f: (f["b"] != F.col("id")) & _alike(F.col("n"), f["m"], threshold))
+    led = met_once.select("id", F.explode(possible).alias("leader")).select("id", F.col("leader.b").alias("b"))
     pair = [F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")]
     return met.select(*pair).unionByName(led.select(*pair)).distinct()
 
