@@ -6,10 +6,11 @@ once. Two sets as similar as the threshold share far more than half of their
 retained values, so they also share one of the rarer half. Inverted lists are
 therefore built over each sketch's rarer half only, which leaves out values
 of passages that many unlike documents quote. In a list every two documents
-are compared; in a long one each document is compared with five leaders,
-which connects a large group of copies without forming its square. The
-sketch of the union estimates the similarity of candidates, and the full sets
-confirm it. Connected groups follow from the confirmed links.
+are compared; in a long one each document is first compared with five leaders,
+which connects most of a large group of copies without forming its square.
+Members of a long list that are still in different groups are then compared
+with each other, so no link that would join two groups is lost. The sketch of
+the union estimates the similarity of candidates, and the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +29,12 @@ from neighbourly.operators.graph import component_roots
 from neighbourly.sources.tables import read_table
 
 SKETCH = 48
-#: Lists with more documents compare each with the list's leaders.
+#: Lists with more documents compare each with the list's leaders first.
 SHORT_LIST = 32
+#: Members of a long list that a task compares with as many others.
+BLOCK = 1024
+#: Retained values for that comparison; most sets fit completely.
+WIDE_SKETCH = 1024
 #: How far below the threshold an estimate may lie; five standard errors.
 MARGIN = 0.26
 
@@ -108,6 +114,73 @@ def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFr
     )
 
 
+def _apart(lists: DataFrame, roots: DataFrame, documents: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) of a long list that may be linked although no
+    chain of links connects them yet; only such pairs can still join two
+    groups. Members are compared in blocks inside the tasks, which return the
+    pairs found and not the pairs looked at."""
+    long = lists.where(F.col("members") > SHORT_LIST).join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = long.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    rest = stored(long.join(spread, "value", "left_semi").select("value", "id", "n", "component", "members"), "open-lists")
+    ids = rest.select(F.col("id").alias("doc_id")).distinct()
+    wide = _full_sets(documents.join(ids, "doc_id", "left_semi"), words).dropDuplicates(["id"])
+    wide = stored(wide.select("id", F.slice("set", 1, WIDE_SKETCH).alias("set")), "wide-sketches")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    met = rest.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    met = met.join(wide, "id").select(
+        "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "n", "component", "set"
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        a, b = _linked(group, threshold)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return met.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _linked(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the pairs between one or two blocks that are in different
+    components and whose wide sketches allow the threshold. A set that fits
+    its sketch is compared exactly; two larger ones may differ in how far
+    their sketches reach, and get five standard errors on top."""
+    column = lambda name: group.column(name).to_numpy()
+    ids, n, component, own = (column(c) for c in ("id", "n", "component", "own"))
+    sets = group.column("set").combine_chunks()
+    kept = np.diff(sets.offsets.to_numpy())
+    values, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    owners = np.repeat(np.arange(len(ids)), kept)
+    order = np.argsort(places, kind="stable")
+    places, owners = places[order], owners[order]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, len(values), 4096):
+        first, last = np.searchsorted(places, (start, start + 4096))
+        present = np.zeros((len(ids), 4096), np.float32)
+        present[owners[first:last], places[first:last] - start] = 1
+        shared += present @ present.T
+    union = kept[:, None] + kept[None, :] - shared
+    whole = (n <= WIDE_SKETCH)[:, None] & (n <= WIDE_SKETCH)[None, :]
+    least = np.where(whole, threshold - 1e-6, threshold / (2 - threshold) - 0.06)
+    found = (shared >= least * union) & (component[:, None] != component[None, :]) & (ids[:, None] < ids[None, :])
+    if group.column("low")[0] != group.column("high")[0]:
+        found &= own[:, None] != own[None, :]
+    a, b = np.nonzero(found)
+    return ids[a], ids[b]
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold, as (src, dst)."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_full_sets(documents.join(involved, "doc_id", "left_semi"), words).dropDuplicates(["id"]), "sets")
+    shared = F.size(F.array_intersect("x", "y"))
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
+        .where(shared * 1000 >= (F.size("x") + F.size("y") - shared) * round(threshold * 1000))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    )
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links of at least ``threshold``) and kept, for every row of ``documents``.
@@ -124,15 +197,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8
     )
     lists = stored(_rarer_half(classes), "lists")
     pairs = stored(_estimated(_candidates(lists, threshold), classes, threshold), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_full_sets(documents.join(involved, "doc_id", "left_semi"), words).dropDuplicates(["id"]), "sets")
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-        .where(shared * 1000 >= (F.size("x") + F.size("y") - shared) * round(threshold * 1000))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
+    roots = component_roots(_confirmed(pairs, documents, words, threshold)).withColumnRenamed("vertex", "id")
+    rest = stored(_apart(lists, roots, documents, words, threshold), "pairs-apart")
+    links = _confirmed(rest, documents, words, threshold).unionByName(roots.select(F.col("id").alias("src"), F.col("component").alias("dst")))
     roots = component_roots(links).withColumnRenamed("vertex", "id")
     component = F.coalesce("component", "id", "doc_id")
     return rows.join(keys, "set_key", "left").join(roots, "id", "left").select(

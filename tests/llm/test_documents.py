@@ -115,6 +115,21 @@ def test_near_duplicates(documents, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_light_edits_of_one_text_link_as_in_brute_force(spark, monkeypatch):
+    """Most pairs lie just above or below the threshold; small blocks make
+    members meet across tasks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 32)
+    rng, words = random.Random(5), _vocabulary(9)
+    base, texts = rng.choices(words, k=120), {}
+    for i in range(150):
+        text = list(base if i % 3 else texts[i - 2].split() if i > 2 else base)
+        for at in rng.sample(range(120), rng.randint(2, 5)):
+            text[at] = f"w{rng.randrange(10**6)}"
+        texts[i] = " ".join(text)
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 0.85)
+    assert {r.doc_id: r[1:] for r in got.collect()} == _near(texts, 3, 0.85)
+
+
 def test_large_group_of_near_copies_stays_together(spark):
     rng, words = random.Random(5), _vocabulary(8)
     base, rows = rng.choices(words, k=150), []
