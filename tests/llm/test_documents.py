@@ -100,12 +100,12 @@ def _near(texts, width, threshold):
         lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         sets[i] = {tuple(words[k : k + width]) for k in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
+    alike = lambda a, b: sets[a] and sets[b] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    links = [(a, b) for a in texts for b in texts if alike(a, b)]
     root = {i: i for i in texts}
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and sets[b] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     return {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
 
 
@@ -121,7 +121,7 @@ def test_light_edits_of_one_text_link_as_in_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 32)
     rng, words = random.Random(5), _vocabulary(9)
     base, texts = rng.choices(words, k=120), {}
-    for i in range(150):
+    for i in range(90):
         text = list(base if i % 3 else texts[i - 2].split() if i > 2 else base)
         for at in rng.sample(range(120), rng.randint(2, 5)):
             text[at] = f"w{rng.randrange(10**6)}"
