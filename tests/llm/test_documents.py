@@ -198,6 +198,24 @@ def test_benchmark_passages_with_changed_words(spark, documents, nothing):
     assert decontamination.contaminated(nothing, benchmark).count() == 0
 
 
+def test_long_groups_of_lines_lose_no_link(spark, monkeypatch):
+    """Leaders with a second comparison find what comparing every two lines does."""
+    rng, words = random.Random(4), _vocabulary(6)
+    base = rng.choices(words, k=30)
+    rows = []
+    for i in range(60):
+        line = list(base)
+        line[rng.randrange(30)] = rng.choice(words)
+        line[rng.randrange(30)] = rng.choice(words)
+        rows.append((i, " ".join(line)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(fuzzy_lines, "SHORT_GROUP", 100)
+    every = set(fuzzy_lines.repeated_lines(frame).collect())
+    monkeypatch.setattr(fuzzy_lines, "SHORT_GROUP", 2)
+    monkeypatch.setattr(fuzzy_lines, "PART", 8)
+    assert every and set(fuzzy_lines.repeated_lines(frame).collect()) == every
+
+
 def test_repeated_lines(spark, documents, nothing):
     rows = [
         (1, "The quick brown fox jumps over the lazy dog near the old river bank today\nshort line"),
