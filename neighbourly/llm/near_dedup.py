@@ -44,7 +44,7 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), hashlib.blake2b(s, digest_size=16).digest(), s[:SKETCH].view("int64")) for s in shingle_sets(batch.column("text").to_pylist(), words)]
+            sets = [(len(s), hashlib.blake2b(s, digest_size=16).digest(), _signed(s[:SKETCH])) for s in shingle_sets(batch.column("text").to_pylist(), words)]
             sizes, keys, sketches = zip(*sets) if sets else ((), (), ())
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "sketch"])
@@ -52,6 +52,12 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
     return _texts(documents).mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
+def _signed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as signed numbers in the same order, so that the smallest of a
+    union are the same ones here and in Spark."""
+    return (hashes ^ np.uint64(1 << 63)).view("int64")
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -61,7 +67,7 @@ def _full_sets(documents: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 64):
                 part = batch.slice(start, 64)
-                sets = [s.view("int64") for s in shingle_sets(part.column("text").to_pylist(), words)]
+                sets = [_signed(s) for s in shingle_sets(part.column("text").to_pylist(), words)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "set"])
 
     return _texts(documents).mapInArrow(describe, "id long, set array<long>")

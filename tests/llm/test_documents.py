@@ -130,6 +130,18 @@ def test_light_edits_of_one_text_link_as_in_brute_force(spark, monkeypatch):
     assert {r.doc_id: r[1:] for r in got.collect()} == _near(texts, 3, 0.85)
 
 
+def test_links_exactly_at_the_threshold_are_found(spark):
+    """Each second text is the first four fifths of the one before it; sets
+    are little larger than a sketch."""
+    rng, texts = random.Random(15), {}
+    for i in range(0, 800, 2):
+        n = 5 * rng.randint(12, 22)
+        words = [f"w{rng.randrange(10**9)}" for _ in range(n + 2)]
+        texts[i], texts[i + 1] = " ".join(words), " ".join(words[: n * 4 // 5 + 2])
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 0.8).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_large_group_of_near_copies_stays_together(spark):
     rng, words = random.Random(5), _vocabulary(8)
     base, rows = rng.choices(words, k=150), []
