@@ -228,6 +228,32 @@ def test_long_groups_of_lines_lose_no_link(spark, monkeypatch):
     assert every and set(fuzzy_lines.repeated_lines(frame).collect()) == every
 
 
+def _edits(x, y):
+    """Levenshtein distance."""
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_lines_with_replaced_words_are_found(spark):
+    """Against edit similarity of every two lines; a tenth to a fifth of the
+    words is replaced, so most SimHashes differ in many bits."""
+    rng, words = random.Random(12), _vocabulary(13)
+    lines = []
+    for size in (5, 6, 8, 10, 12, 20, 30, 40) * 4:
+        line = rng.choices(words, k=size)
+        copy = list(line)
+        for at in rng.sample(range(size), max(1, rng.randint(size // 10, size // 5))):
+            copy[at] = rng.choice(words)
+        lines += [" ".join(line), " ".join(copy)]
+    alike = {b for b in range(len(lines)) for a in range(b) if _edits(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b]))}
+    found = {r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert len(alike) > 20 and found == alike
+
+
 def test_repeated_lines(spark, documents, nothing):
     rows = [
         (1, "The quick brown fox jumps over the lazy dog near the old river bank today\nshort line"),
