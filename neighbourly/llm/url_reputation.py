@@ -4,7 +4,8 @@ Reputation comes from pages whose quality was judged. Judged pages are few
 per host, so rates are shrunk level by level (empirical Bayes): a suffix
 towards the overall rate, a registered domain towards its suffix, a host
 towards its domain. How strongly a level pulls is itself estimated from how
-much its members differ. A host is blocked when even the lower posterior
+much its members differ. A host without judged pages has the rate of its
+domain, else of its suffix, else the overall one. A host is blocked when even the lower posterior
 bound of its share of bad pages is high.
 """
 
@@ -76,10 +77,11 @@ def prior_strength(groups: DataFrame) -> float:
     return (1 - correlation) / correlation
 
 
-def host_reputation(judged: DataFrame) -> DataFrame:
-    """One row per judged host: its posterior share of bad pages ``rate``, the
-    lower bound ``at_least`` and the evidence n. ``judged`` has host, domain,
-    suffix and bad (0 or 1)."""
+def host_reputation(judged: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per host of ``wanted`` (host, domain, suffix): its posterior
+    share of bad pages ``rate``, the lower bound ``at_least`` and the evidence
+    n, which is 0 for hosts without judged pages. ``judged`` has the same
+    columns and bad (0 or 1)."""
     hosts = judged.groupBy(*LEVELS).agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -91,7 +93,9 @@ def host_reputation(judged: DataFrame) -> DataFrame:
     by_suffix = suffixes.select("suffix", shrunk(F.lit(overall), prior_strength(suffixes)).alias("prior"))
     by_domain = domains.join(by_suffix, "suffix").select("suffix", "domain", shrunk(F.col("prior"), prior_strength(domains)).alias("prior"))
     strength = prior_strength(hosts)
-    rates = hosts.join(by_domain, ["suffix", "domain"]).select("host", "n", shrunk(F.col("prior"), strength).alias("rate"))
+    known = wanted.select(*LEVELS).distinct().join(hosts, list(LEVELS), "left").na.fill(0, ["n", "bad"])
+    known = known.join(by_domain.withColumnRenamed("prior", "of_domain"), ["suffix", "domain"], "left").join(by_suffix, "suffix", "left")
+    rates = known.select("host", "n", shrunk(F.coalesce("of_domain", "prior", F.lit(overall)), strength).alias("rate"))
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1))
     return rates.withColumn("at_least", F.col("rate") - BOUND_Z * spread)
 
@@ -99,8 +103,7 @@ def host_reputation(judged: DataFrame) -> DataFrame:
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """Every page (page_id, url) with host, path, the rule that fits (or
     null), the host's reputation and a verdict: the rule's, else ``block``
-    for hosts of bad repute and ``allow`` for all others, unjudged hosts
-    included.
+    for hosts of bad repute and ``allow`` for all others.
 
     ``outcomes`` has url and bad (0, 1; null is ignored) of judged pages. A
     null or malformed url has an empty host and path, and is allowed.
@@ -109,7 +112,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     judged = with_levels(outcomes.where(F.col("bad").isNotNull()).select(host.alias("host"), "bad"))
     located = pages.select("page_id", host.alias("host"), path.alias("path"))
     located = located.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(judged).select("host", "rate", "at_least")
+    known = host_reputation(judged, with_levels(located.where("host != ''"))).select("host", "rate", "at_least")
     by_repute = F.when(F.col("at_least") > BAD_SHARE, "block").otherwise("allow")
     return located.join(known, "host", "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
