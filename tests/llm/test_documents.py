@@ -254,6 +254,14 @@ def test_lines_with_replaced_words_are_found(spark):
     assert len(alike) > 20 and found == alike
 
 
+def test_exact_copies_of_all_kinds_of_lines_go(spark):
+    """Short phrases only when three documents have them."""
+    unspaced, monotone = "".join(chr(0x4E00 + 7 * i) for i in range(40)), "word " * 300
+    rows = [(1, f"read more\n{unspaced}\nhome"), (2, f"read more\n{monotone}\nhome"), (3, f"Read more!\n{unspaced}\n{monotone}")]
+    cleaned = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in cleaned} == {1: rows[0][1], 2: f"{monotone}\nhome", 3: ""}
+
+
 def test_repeated_lines(spark, documents, nothing):
     rows = [
         (1, "The quick brown fox jumps over the lazy dog near the old river bank today\nshort line"),
