@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from array import array
 
 #: How byte-level byte-pair vocabularies split text before merging.
@@ -27,7 +29,9 @@ class BytePairWords(dict):
     A single space between two other characters always starts a new word, and
     merges never cross words. So a text's ids are those of its stretches
     between such spaces, in order, and a stretch that comes again is a
-    dictionary look-up. Texts with wider gaps are encoded whole. Strings that look like special tokens are plain text.
+    dictionary look-up. Texts with wider gaps are encoded whole. Tokens that the
+    vocabulary's JSON file, beside the ranks, adds to it have their own ids and
+    separate the text around them.
     """
 
     def __init__(self, vocabulary_file: str):
@@ -38,6 +42,9 @@ class BytePairWords(dict):
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         if max(ranks.values()) >= 1 << 16:
             raise ValueError("token ids must fit in 16 bits")
+        with open(f"{os.path.splitext(vocabulary_file)[0]}.json", encoding="utf-8") as file:
+            self.added = {token["content"]: array("H", [token["id"]]).tobytes() for token in json.load(file)["added_tokens"]}
+        self.borders = re.compile("|".join(["(?!)", *map(re.escape, sorted(self.added, key=len, reverse=True))]))
         self.ids = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
@@ -50,6 +57,15 @@ class BytePairWords(dict):
         return packed
 
     def encode(self, text: str) -> bytes:
+        if not any(token in text for token in self.added):
+            return self._plain(text)
+        packed, at = [], 0
+        for found in self.borders.finditer(text):
+            packed += [self._plain(text[at : found.start()]), self.added[found[0]]]
+            at = found.end()
+        return b"".join([*packed, self._plain(text[at:])])
+
+    def _plain(self, text: str) -> bytes:
         try:
             if "\0" in text:
                 raise WideGap

@@ -67,6 +67,15 @@ def test_packing_loses_no_token(documents, nothing):
     assert packing.pack(nothing, default_vocabulary_file()).count() == 0
 
 
+def test_added_tokens_have_their_own_ids():
+    from tokenizers import Tokenizer
+
+    words = BytePairWords(default_vocabulary_file())
+    whole = Tokenizer.from_file(default_vocabulary_file().replace(".tiktoken", ".json"))
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n b c", "<|endoftext> x", ""):
+        assert np.frombuffer(words.encode(text), "<u2").tolist() == whole.encode(text).ids
+
+
 def test_windows_hold_the_target_mixture(spark):
     rows = [(i, " ".join(["word"] * 40), "ab"[i % 2]) for i in range(400)]
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), default_vocabulary_file(), sequence_tokens=100, window_tokens=1000, targets={"a": 0.75, "b": 0.25}).collect()
