@@ -96,8 +96,9 @@ def _groups(classes: DataFrame) -> DataFrame:
 
 def _with_sets(members: DataFrame, documents: DataFrame, words: int) -> DataFrame:
     """``members`` (id, set_key and columns that say where they meet) with
-    their shingles, found again from the texts."""
-    texts = _texts(documents).withColumnRenamed("doc_id", "id").join(members, "id")
+    their shingles, found again from the texts. Members grow with the corpus,
+    so they are never broadcast."""
+    texts = _texts(documents).withColumnRenamed("doc_id", "id").join(members.hint("merge"), "id")
     kept = [c for c in texts.columns if c not in ("text", "set_key")]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
