@@ -277,9 +277,10 @@ def similar_sets(documents: DataFrame, words: int = 5, threshold: float = 0.8, b
     links of at least ``threshold``) for every row of ``documents``.
 
     Texts with fewer words than a shingle count as one shingle. Null texts and
-    texts without words have no shingles and are linked with nothing. Rows with
-    one doc_id are one document, whose links are those of all its texts. Empty
-    tables give no rows.
+    texts without words have no shingles and are linked with nothing. Repeated
+    rows share a component; different texts under one doc_id are judged one by
+    one (they also share one if that id is the smallest of the copies of both).
+    Empty tables give no rows.
     """
     rows = stored(_described(documents, words), "described-sets")
     classes = stored(rows.where("n_shingles > 0").groupBy("set_key").agg(
@@ -290,18 +291,16 @@ def similar_sets(documents: DataFrame, words: int = 5, threshold: float = 0.8, b
     sizes = members.groupBy("group").agg(blocks.alias("blocks"), F.sum("n").alias("shingles"))
     first = _with_sets(_first_cells(members, sizes), documents, words)
     cells = first.withColumn("meet", F.explode("meets")).withColumn("cell", F.struct("large", "meet"))
-    links = stored(_joined(cells, threshold), "set-links")
+    roots = component_roots(stored(_joined(cells, threshold), "set-links"))
     large = stored(members.join(sizes.where("blocks > 1"), "group", "left_semi"), "large-groups")
     if not large.isEmpty():
-        placed, meets = _open_cells(large, component_roots(links), threshold, block_sets)
+        placed, meets = _open_cells(large, roots, threshold, block_sets)
         again = _with_sets(placed, documents, words).join(meets, "node")
-        links = links.unionByName(stored(_joined(again, threshold), "open-links"))
-    # copies of a set are linked to their class, also where a doc_id has several texts
-    copies = rows.where("n_shingles > 0").select("doc_id", "set_key").join(classes.select("id", "set_key"), "set_key")
-    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    links = links.unionByName(copies.join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("src"), F.col("id").alias("dst")))
-    roots = component_roots(links).select(F.col("vertex").alias("id"), "component")
+        more = stored(_joined(again, threshold), "open-links")
+        if not more.isEmpty():
+            roots = component_roots(more.unionByName(roots.toDF("src", "dst")))
     known = rows.join(classes.select("id", "set_key"), "set_key", "left").withColumn("id", F.coalesce("id", "doc_id"))
+    roots = roots.withColumnRenamed("vertex", "id")
     return known.join(roots, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 

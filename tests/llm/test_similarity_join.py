@@ -62,11 +62,11 @@ def test_join_equals_comparing_all_pairs(spark, block_sets):
     assert sorted(map(tuple, got)) == _expected(texts, 4, 85)
 
 
-def test_texts_under_one_id_share_their_links(spark):
+def test_texts_under_one_id_are_judged_one_by_one(spark):
     first, second = "a b c d e f g", "p q r s t u v"
     rows = [(1, first), (5, first), (5, second), (9, second), (5, None), (7, "other words entirely here")]
     got = signature_trees.similar_sets(spark.createDataFrame(rows, "doc_id long, text string"), 4, 0.85).collect()
-    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (5, 1), (9, 1), (7, 7)} and len(got) == 6
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (5, 1), (5, 5), (9, 5), (7, 7)} and len(got) == 6
     assert signature_trees.similar_sets(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
