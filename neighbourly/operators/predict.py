@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from neighbourly.functions.columns import item_order_key, round3, similarity_weight
 from neighbourly.operators.ranking import rank_within_groups
+from neighbourly.operators.skew import JOINED_ROWS, split_join
 
 EVIDENCE_COLUMNS = [
     "user_id",
@@ -94,22 +95,27 @@ def formula_of(method: str | Formula, max_rank: int | None = None) -> Formula:
 
 
 def neighbour_ratings(
-    neighbours: DataFrame, ratings: DataFrame, means: DataFrame, by: list[str] | None = None
+    neighbours: DataFrame,
+    ratings: DataFrame,
+    means: DataFrame,
+    by: list[str] | None = None,
+    joined_rows: int = JOINED_ROWS,
 ) -> DataFrame:
     """Evidence: each rating of each of a user's neighbours, with rank,
     similarity, the neighbour's means and the user's own mean.
 
     The neighbour table has at most k rows per user, so the user's mean is
-    attached there before the join with the ratings. A neighbour with very
-    many ratings is a hot key of the join; adaptive execution splits its
-    partition of the ratings and copies the matching neighbour rows.
+    attached there before the join with the ratings. The ratings of a neighbour
+    whose followers and ratings would give more than ``joined_rows`` rows are
+    dealt into parts, and only that neighbour's followers are copied to each.
     """
     by = by or []
     with_mean = neighbours.join(
         means.select(*by, "user_id", F.col("mean_rating").alias("user_mean")), [*by, "user_id"]
     )
     rated = ratings.select(*by, F.col("user_id").alias("neighbour_id"), "item_id", "rating")
-    return with_mean.join(rated, [*by, "neighbour_id"]).select(*by, *EVIDENCE_COLUMNS)
+    evidence = split_join(rated, with_mean, [*by, "neighbour_id"], "item_id", "user_id", joined_rows)
+    return evidence.select(*by, *EVIDENCE_COLUMNS)
 
 
 def predict(

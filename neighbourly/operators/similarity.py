@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from neighbourly.functions.columns import round3
 from neighbourly.operators.profiles import user_means
+from neighbourly.operators.skew import every_part, part_of, with_parts
 
 # Raters per block of a hot movie; one task then pairs at most
 # BLOCK_SIZE x BLOCK_SIZE ratings of that movie.
@@ -59,20 +60,22 @@ def blocked_item_join(
     block pairs (own block, j); each right rater to the b pairs (j, own
     block). Every (left, right) rater pair meets in exactly one block pair,
     and one task sees at most about block_size^2 pairs. Movies with at most
-    block_size raters (b = 1) are not copied at all.
+    block_size raters (b = 1) are not copied at all, and only the number of
+    blocks of hot movies is looked up, so their raters never meet in one task.
     """
-    counts = right.groupBy(*keys).agg(_blocks(F.count(F.lit(1)), block_size).alias("_nb"))
+    raters = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_size)
+    hot = raters.select(*keys, _blocks(F.col("_n"), block_size).alias("_parts"))
     left_b = (
-        left.join(counts, keys)
-        .withColumn("_ba", F.pmod(F.xxhash64(left_user), F.col("_nb")).cast("int"))
-        .withColumn("_bb", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
-        .drop("_nb")
+        with_parts(left, hot, keys, left_user)
+        .withColumn("_ba", part_of(left_user))
+        .withColumn("_bb", every_part())
+        .drop("_parts")
     )
     right_b = (
-        right.join(counts, keys)
-        .withColumn("_bb", F.pmod(F.xxhash64(right_user), F.col("_nb")).cast("int"))
-        .withColumn("_ba", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
-        .drop("_nb")
+        with_parts(right, hot, keys, right_user)
+        .withColumn("_bb", part_of(right_user))
+        .withColumn("_ba", every_part())
+        .drop("_parts")
     )
     return left_b.join(right_b, [*keys, "_ba", "_bb"]).drop("_ba", "_bb")
 
