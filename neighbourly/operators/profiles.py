@@ -70,3 +70,26 @@ def co_rating_load(ratings: DataFrame) -> DataFrame:
         "n_pairs",
         F.when(total > 0, F.col("n_pairs") / total).otherwise(F.lit(0.0)).alias("pair_share"),
     )
+
+
+def user_rating_drift(submissions: DataFrame) -> DataFrame:
+    """Per user: movies rated, movies rated more than once, and the mean and
+    mean absolute change from the first to the current rating of the latter.
+
+    ``submissions`` are valid feed rows, redelivered copies included: first and
+    last do not depend on them, and a movie is re-rated when they differ.
+    """
+    when = F.struct("rated_at", "event_id", "rating")
+    change = F.when(F.col("first.event_id") != F.col("last.event_id"), F.col("last.rating") - F.col("first.rating"))
+    return (
+        submissions.groupBy("user_id", "item_id")
+        .agg(F.min(when).alias("first"), F.max(when).alias("last"))
+        .select("user_id", change.alias("change"))
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.count("change").alias("n_rerated"),
+            F.avg("change").alias("mean_change"),
+            F.avg(F.abs("change")).alias("mean_abs_change"),
+        )
+    )

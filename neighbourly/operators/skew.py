@@ -43,9 +43,15 @@ def every_part() -> Column:
 
 
 def split_join(
-    rows: DataFrame, partners: DataFrame, keys: list[str], spread: str, partners_spread: str, joined_rows: int = JOINED_ROWS
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: list[str],
+    spread: str,
+    partners_spread: str,
+    joined_rows: int = JOINED_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on ``keys``. A key that gives more than ``joined_rows`` rows
+    """Inner or left join on ``keys``. A key that gives more than ``joined_rows`` rows
     has its ``rows`` dealt into parts by ``spread`` and its ``partners`` copied
     to each part, so a task builds about that many rows of it at most (or all
     partners of one row, if those are more)."""
@@ -56,4 +62,4 @@ def split_join(
     heavy = n.join(m, keys).where(product > joined_rows).select(*keys, parts.alias("_parts"))
     split = with_parts(rows, heavy, keys, spread).withColumn("_part", part_of(spread)).drop("_parts")
     copied = with_parts(partners, heavy, keys, partners_spread).withColumn("_part", every_part()).drop("_parts")
-    return split.join(copied, [*keys, "_part"]).drop("_part")
+    return split.join(copied, [*keys, "_part"], how).drop("_part")

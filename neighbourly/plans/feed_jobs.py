@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neighbourly.operators import approx, evaluation, graph, neighbours, predict, profiles, similarity
+from neighbourly.operators import approx, evaluation, graph, items, levels, neighbours, predict, profiles, similarity
 from neighbourly.operators.model import FittedNeighbourhoodModel, NeighbourhoodModel
 from neighbourly.sources import feed
 from neighbourly.sources.tables import VersionedTable, input_fingerprint, job_folder, materialized, read_table
@@ -261,6 +261,30 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def item_neighbour_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similarities between movies, built once per version of the feed."""
+    return materialized(
+        spark, "item_similarities", data_dir, ["rating_events"], lambda: items.item_similarity(ratings(spark, data_dir))
+    )
+
+
+def recommend_from_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three unrated movies by the user's own ratings of similar ones."""
+    return items.recommend_from_items(
+        ratings(spark, data_dir), item_neighbour_similarity(spark, data_dir), _titles(spark, data_dir), K, MIN_SHARED, TOP
+    )
+
+
+def rating_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How generous each user and how well liked each movie is."""
+    return levels.rating_levels(ratings(spark, data_dir))
+
+
+def user_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, how far current ratings moved from the first ones."""
+    return profiles.user_rating_drift(feed.valid_submissions(events(spark, data_dir)))
+
+
 # -- focus lists -------------------------------------------------------------
 
 
