@@ -13,6 +13,7 @@ from neighbourly.operators import profiles
 from neighbourly.plans import withdrawal_jobs
 from neighbourly.sources import feed, withdrawals
 from neighbourly.sources.tables import VersionedTable
+from neighbourly.streaming.withdrawal_stream import StandingRatings
 
 EVENTS = "event_id long, user_id string, item_label string, rating_text string, rated_at timestamp, received_at timestamp, channel string"
 RETRACTIONS = "retraction_id long, user_id string, item_id string, retracted_at timestamp, received_at timestamp"
@@ -98,3 +99,27 @@ def test_history_of_the_feed_ends_in_the_standing_ratings(spark, small_dir):
     history = withdrawal_jobs.rating_history(spark, small_dir)
     open_ = {r.event_id for r in history.where("valid_to is null").collect()}
     assert open_ == {r.event_id for r in standing.collect()} and open_
+
+
+def test_streams_in_any_interleaving_give_the_standing_ratings(spark, tables):
+    """Ratings and withdrawals arrive in random pieces, some of them twice."""
+    events, asked = _made_up()
+    rng = random.Random(2)
+    state = StandingRatings(spark, tempfile.mkdtemp(), buckets=4)
+    pieces = [(events[i::3], []) for i in range(3)] + [([], asked[i::2]) for i in range(2)]
+    rng.shuffle(pieces)
+    for some, withdrawn in [*pieces, pieces[1]]:
+        state.apply(spark.createDataFrame(some, EVENTS), spark.createDataFrame(withdrawn, RETRACTIONS))
+    assert sorted(r.event_id for r in state.current().collect()) == [r[0] for r in _history(events, asked) if r[5] is None]
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, tables):
+    events, asked = tables
+    state = StandingRatings(spark, tempfile.mkdtemp(), buckets=16)
+    state.apply(events, asked)
+    before = state.ratings.folders()
+    one = [(999, "u1", "3: T", "4", _day(30), _day(31), "web")]
+    state.apply(spark.createDataFrame(one, EVENTS), asked.limit(0))
+    after = state.ratings.folders()
+    assert sum(before.get(b) != after[b] for b in after) == 1
+    assert state.current().where("event_id = 999").count() == 1
