@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neighbourly.operators import approx, evaluation, graph, items, levels, neighbours, predict, profiles, similarity
+from neighbourly.operators import approx, backtest, evaluation, graph, items, levels, neighbours, predict, profiles, similarity
 from neighbourly.operators.model import FittedNeighbourhoodModel, NeighbourhoodModel
 from neighbourly.sources import feed
 from neighbourly.sources.tables import VersionedTable, input_fingerprint, job_folder, materialized, read_table
@@ -18,6 +18,7 @@ from neighbourly.sources.tables import VersionedTable, input_fingerprint, job_fo
 K = 5
 TOP = 3
 MIN_SHARED = 5
+BACKTEST_CUTOFFS = ["2016-04-01", "2016-07-01", "2016-10-01"]
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,6 +403,11 @@ def tune_neighbour_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tune_neighbour_count(ratings(spark, data_dir))
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users went on to rate what they would have been recommended."""
+    return backtest.backtest(events(spark, data_dir), BACKTEST_CUTOFFS, K, TOP)
+
+
 # -- model persistence -------------------------------------------------------
 
 

@@ -54,9 +54,10 @@ def feed_quarantine(events: DataFrame) -> DataFrame:
     )
 
 
-def valid_submissions(events: DataFrame) -> DataFrame:
-    """Valid feed rows parsed into ids, title and rating. Copies are kept:
-    every later step is insensitive to them."""
+def valid_submissions(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Valid feed rows parsed into ids, title and rating, with the feed columns
+    named in ``keep``. Copies are kept: every later step is insensitive to
+    them."""
     return events.where(rejection_reason(events).isNull()).select(
         "user_id",
         label_item_id(F.col("item_label")).alias("item_id"),
@@ -64,6 +65,7 @@ def valid_submissions(events: DataFrame) -> DataFrame:
         clean_rating(F.col("rating_text")).alias("rating"),
         "rated_at",
         "event_id",
+        *(keep or []),
     )
 
 
