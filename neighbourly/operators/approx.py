@@ -1,9 +1,7 @@
 """Approximate operators: cheaper answers with a stated error.
 
 - distinct raters per movie with HyperLogLog++ (approx_count_distinct),
-- median rating per movie with Spark's percentile sketch,
-- near neighbours from a bounded candidate search followed by exact
-  similarities for the candidates.
+- median rating per movie with Spark's percentile sketch.
 """
 
 from __future__ import annotations
@@ -11,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neighbourly.operators.neighbours import neighbour_edges, top_neighbours
-from neighbourly.operators.profiles import user_means
-from neighbourly.operators.similarity import pair_sums, similarity_from_sums
-from neighbourly.functions.columns import round3
-
 # Base-2 logarithm of the buckets of the distinct-count sketch; small counts
 # are exact and large ones within about 1%.
 RATER_COUNT_BUCKETS = 14
@@ -23,9 +16,6 @@ RATER_COUNT_BUCKETS = 14
 # Rank accuracy of the median sketch: rank error at most n / accuracy.
 MEDIAN_ACCURACY = 10000
 
-# Raters per movie block in the neighbour candidate search.
-CANDIDATE_BLOCK = 256
-
 
 def approx_item_raters(valid_rows: DataFrame, buckets: int = RATER_COUNT_BUCKETS) -> DataFrame:
     """Estimated distinct raters per movie in one aggregate pass over the
@@ -42,74 +32,3 @@ def approx_item_median(ratings: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> D
         F.count(F.lit(1)).alias("n_ratings"),
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
     )
-
-
-def candidate_pairs(ratings: DataFrame, block: int = CANDIDATE_BLOCK) -> DataFrame:
-    """Pairs of users who rated a movie together within one block of its
-    raters. A movie with n raters is cut into ceil(n / block) blocks by a
-    hash of (user, movie), so the cut differs per movie; only users in the
-    same block pair up, which bounds the work of a movie with many raters
-    to about n x block pairs. Movies with at most ``block`` raters give all
-    their pairs."""
-    counts = ratings.groupBy("item_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block))).cast("int").alias("_nb")
-    )
-    keyed = ratings.join(counts, "item_id").select(
-        "item_id", "user_id", F.pmod(F.xxhash64("user_id", "item_id"), F.col("_nb")).alias("_blk")
-    )
-    a = keyed.select("item_id", "_blk", F.col("user_id").alias("user_a"))
-    b = keyed.select("item_id", "_blk", F.col("user_id").alias("user_b"))
-    return a.join(b, ["item_id", "_blk"]).where(F.col("user_a") < F.col("user_b")).select(
-        "user_a", "user_b"
-    ).distinct()
-
-
-def exact_similarity_of_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Exact Pearson similarity for the given (user_a, user_b) pairs only.
-
-    Each pair is expanded over the ratings of its user with fewer ratings and
-    probed against the other user's ratings on (user, movie), so the work is
-    the sum over pairs of the smaller profile."""
-    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    sized = (
-        pairs.join(counts.select(F.col("user_id").alias("user_a"), F.col("_n").alias("_na")), "user_a")
-        .join(counts.select(F.col("user_id").alias("user_b"), F.col("_n").alias("_nb")), "user_b")
-        .select(
-            "user_a",
-            "user_b",
-            F.when(F.col("_na") <= F.col("_nb"), F.col("user_a")).otherwise(F.col("user_b")).alias("_small"),
-            F.when(F.col("_na") <= F.col("_nb"), F.col("user_b")).otherwise(F.col("user_a")).alias("_large"),
-        )
-    )
-    small = ratings.select(F.col("user_id").alias("_small"), "item_id", F.col("rating").alias("_rs"))
-    large = ratings.select(F.col("user_id").alias("_large"), "item_id", F.col("rating").alias("_rl"))
-    matched = sized.join(small, "_small").join(large, ["_large", "item_id"])
-    oriented = matched.select(
-        "user_a",
-        "user_b",
-        F.when(F.col("_small") == F.col("user_a"), F.col("_rs")).otherwise(F.col("_rl")).alias("x"),
-        F.when(F.col("_small") == F.col("user_a"), F.col("_rl")).otherwise(F.col("_rs")).alias("y"),
-    )
-    means = user_means(ratings).select("user_id", "mean_rating")
-    sums = pair_sums(oriented, ["user_a", "user_b"], [])
-    return (
-        sums.select(
-            "user_a",
-            "user_b",
-            "n_shared",
-            similarity_from_sums().alias("similarity"),
-            round3(F.col("sx") / F.col("n_shared")).alias("shared_mean_a"),
-            round3(F.col("sy") / F.col("n_shared")).alias("shared_mean_b"),
-        )
-        .join(means.select(F.col("user_id").alias("user_a"), F.col("mean_rating").alias("mean_a")), "user_a")
-        .join(means.select(F.col("user_id").alias("user_b"), F.col("mean_rating").alias("mean_b")), "user_b")
-    )
-
-
-def approx_top_neighbours(ratings: DataFrame, k: int = 5, block: int = CANDIDATE_BLOCK) -> DataFrame:
-    """Up to k neighbours per user among the candidate pairs, with exact
-    similarities and means; exact whenever no movie has more than ``block``
-    raters."""
-    sims = exact_similarity_of_pairs(ratings, candidate_pairs(ratings, block))
-    top = top_neighbours(neighbour_edges(sims), k)
-    return top.select("user_id", "rank", "neighbour_id", "n_shared", "similarity", "neighbour_mean")

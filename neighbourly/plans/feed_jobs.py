@@ -455,6 +455,3 @@ def approx_item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_item_median(ratings(spark, data_dir))
 
-
-def approx_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_neighbours(ratings(spark, data_dir), K)

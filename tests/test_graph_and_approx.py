@@ -5,8 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import ratings_frame
-from neighbourly.operators import approx, graph, neighbours, similarity
+from neighbourly.operators import approx, graph
 from neighbourly.plans import feed_jobs
 from neighbourly.sources import feed
 
@@ -48,37 +47,6 @@ def test_feed_components_match_union_find(spark, small_dir):
     assert got == expected
 
 
-def test_approx_neighbours_recall_and_exact_values(spark):
-    # Made-up ratings with a few very popular movies, so the candidate
-    # search really cuts their rater lists into blocks.
-    rows = []
-    for u in range(120):
-        for i in range(30):
-            if i < 3 or (u * 11 + i * 7) % 4 == 0:
-                rows.append((f"u{u:03d}", f"m{i}", float(1 + (u * 3 + i * i) % 9) / 2))
-    r = ratings_frame(spark, rows)
-    exact_sims = similarity.pearson_similarity(r)
-    exact = neighbours.top_neighbours(neighbours.neighbour_edges(exact_sims), 5).collect()
-    got = approx.approx_top_neighbours(r, 5, block=16).collect()
-    sims = {(x.user_a, x.user_b): x for x in exact_sims.collect()}
-    seen = set()
-    for g in got:
-        key = tuple(sorted((g.user_id, g.neighbour_id)))
-        assert (g.user_id, g.neighbour_id) not in seen
-        seen.add((g.user_id, g.neighbour_id))
-        assert g.similarity is not None and g.similarity == sims[key].similarity
-        assert g.n_shared == sims[key].n_shared
-    by_user = {}
-    for e in exact:
-        by_user.setdefault(e.user_id, []).append(e.similarity)
-    scores = []
-    for user, values in by_user.items():
-        threshold = min(values)
-        hits = sum(1 for g in got if g.user_id == user and g.similarity >= threshold)
-        scores.append(hits / min(5, len(values)))
-    assert sum(scores) / len(scores) >= 0.9
-
-
 def test_approx_raters_within_bounds(spark, small_dir):
     events = feed_jobs.events(spark, small_dir)
     valid = feed.valid_submissions(events)
