@@ -62,6 +62,12 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def _of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids. The ids grow with the corpus, so they are
+    never broadcast."""
+    return _texts(documents).join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def _full_sets(documents: DataFrame, words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +135,7 @@ def _apart(lists: DataFrame, roots: DataFrame, documents: DataFrame, words: int,
     spread = long.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     rest = stored(long.join(spread, "value", "left_semi").select("value", "id", "n", "component", "members"), "open-lists")
     ids = rest.select(F.col("id").alias("doc_id")).distinct()
-    wide = _full_sets(documents.join(ids, "doc_id", "left_semi"), words).dropDuplicates(["id"])
+    wide = _full_sets(_of(documents, ids), words).dropDuplicates(["id"])
     wide = stored(wide.select("id", F.slice("set", 1, WIDE_SKETCH).alias("set")), "wide-sketches")
     blocks = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("id"), blocks)
@@ -177,7 +183,7 @@ def _linked(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
 def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, threshold: float) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold, as (src, dst)."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_full_sets(documents.join(involved, "doc_id", "left_semi"), words).dropDuplicates(["id"]), "sets")
+    sets = stored(_full_sets(_of(documents, involved), words).dropDuplicates(["id"]), "sets")
     shared = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
