@@ -263,12 +263,22 @@ def test_lines_with_replaced_words_are_found(spark):
     assert len(alike) > 20 and found == alike
 
 
+def test_lines_with_scattered_typos_are_found(spark):
+    """One wrong letter in every third word leaves no three successive words."""
+    rng, words = random.Random(14), [w for w in _vocabulary(15) if len(w) > 3]
+    rows = []
+    for i in range(100):
+        line = rng.choices(words, k=24)
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(w[:2] + "y" + w[3:] if at % 3 == i % 3 else w for at, w in enumerate(line)))]
+    found = {r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= set(range(1, 200, 2)) and len(found) >= 95
+
+
 def test_exact_copies_of_all_kinds_of_lines_go(spark):
-    """Short phrases only when three documents have them."""
     unspaced, monotone = "".join(chr(0x4E00 + 7 * i) for i in range(40)), "word " * 300
     rows = [(1, f"read more\n{unspaced}\nhome"), (2, f"read more\n{monotone}\nhome"), (3, f"Read more!\n{unspaced}\n{monotone}")]
     cleaned = fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in cleaned} == {1: rows[0][1], 2: f"{monotone}\nhome", 3: ""}
+    assert {r.doc_id: r.text for r in cleaned} == {1: rows[0][1], 2: monotone, 3: ""}
 
 
 def test_repeated_lines(spark, documents, nothing):
@@ -278,7 +288,7 @@ def test_repeated_lines(spark, documents, nothing):
         (3, None), (4, ""),
     ]
     cleaned = {r.doc_id: r.text for r in fuzzy_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert cleaned == {1: rows[0][1], 2: "short line\nSomething else that is only said here", 3: None, 4: ""}
+    assert cleaned == {1: rows[0][1], 2: "Something else that is only said here", 3: None, 4: ""}
     kept = fuzzy_lines.remove_repeated_lines(documents)
     assert kept.columns == documents.columns and kept.count() == documents.count()
     assert {r.doc_id: r.text for r in kept.collect()}[15] == "A line with five words."
