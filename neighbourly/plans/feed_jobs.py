@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neighbourly.operators import approx, backtest, evaluation, graph, items, levels, neighbours, predict, profiles, similarity
+from neighbourly.operators import approx, backtest, core, evaluation, graph, items, levels, neighbours, predict, profiles, similarity
 from neighbourly.operators.model import FittedNeighbourhoodModel, NeighbourhoodModel
 from neighbourly.sources import feed
 from neighbourly.sources.tables import VersionedTable, input_fingerprint, job_folder, materialized, read_table
@@ -455,3 +455,8 @@ def approx_item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_item_median(ratings(spark, data_dir))
 
+
+def evaluation_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest part of R for comparing recommenders: every user has ratings
+    left to learn from when ten are held out, and every movie links users."""
+    return core.dense_core(current_ratings(spark, data_dir), user_least=evaluation.HOLD_OUT + 1)
