@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import ratings_frame
-from neighbourly.operators import evaluation
+from neighbourly.functions.columns import fold_of
+from neighbourly.operators import evaluation, predict
 from neighbourly.operators.model import NeighbourhoodModel
 
 
@@ -124,21 +125,22 @@ def test_one_plan_refit_equals_separate_fits(spark):
 
 
 def test_held_out_ratings_do_not_leak_into_their_fold(spark):
+    """Other values for all held-out ratings of one fold change none of its predictions."""
     r = _generated_ratings(spark)
-    flagged = evaluation.holdout_flags(r)
-    held = flagged.where("held_out").select("user_id", "item_id").limit(5).collect()
-    changed_keys = {(h.user_id, h.item_id) for h in held}
-    changed = r.rdd.map(
-        lambda x: (x.user_id, x.item_id, (5.0 if x.rating < 3 else 0.5) if (x.user_id, x.item_id) in changed_keys else x.rating)
-    ).toDF("user_id string, item_id string, rating double")
-    before = evaluation.cross_validated_user_errors(r)
-    after = evaluation.cross_validated_user_errors(changed)
-    users = {u for u, _ in changed_keys}
-    # predictions of the changed users' held-out ratings do not move; only
-    # their errors against the changed actual values may
-    b = {(x.fold, x.user_id): x.n_predicted for x in before.collect() if x.user_id in users}
-    a = {(x.fold, x.user_id): x.n_predicted for x in after.collect() if x.user_id in users}
-    assert a == b
+    flagged = evaluation.holdout_flags(r).withColumn("fold", fold_of(F.col("user_id"), 5, 1))
+    fold = flagged.where("held_out").first().fold
+    other = F.when(F.col("rating") < 3, 5.0).otherwise(0.5)
+    changed = flagged.withColumn("rating", F.when(F.col("held_out") & (F.col("fold") == fold), other).otherwise(F.col("rating")))
+
+    def predictions(flagged):
+        evidence = evaluation.fold_evidence(evaluation.refit_all_folds(flagged.drop("fold")))
+        both = predict.predict_both(evidence).withColumn("fold", fold_of(F.col("user_id"), 5, 1))
+        return {(x.fold, x.user_id, x.item_id): (x.weighted, x.centered) for x in both.collect()}
+
+    before, after = predictions(flagged), predictions(changed)
+    own = {key: value for key, value in before.items() if key[0] == fold}
+    assert own and own == {key: value for key, value in after.items() if key[0] == fold}
+    assert before != after
 
 
 def test_cross_validate_is_a_mean_of_fold_means(spark):
