@@ -114,3 +114,27 @@ def test_rank_bounded_sum_equals_collected_sum(spark):
     assert generic == bounded
     plan = predict.predict(ev, "centered", max_rank=5)._jdf.queryExecution().executedPlan().toString()
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("exclude_rated", [False, True])
+def test_top_lists_need_few_ratings_of_a_bulk_rater(spark, exclude_rated):
+    # Everybody's neighbour "all" rated 300 movies; the others rated 12 each. Ratings are made up for the test.
+    rows = [("all", str(i), 0.5 + i * 7 % 10 / 2) for i in range(300)]
+    rows += [(f"u{u}", str((u * 37 + i * i) % 320), 0.5 + (u + i * 3) % 10 / 2) for u in range(12) for i in range(12)]
+    ratings = ratings_frame(spark, rows).dropDuplicates(["user_id", "item_id"]).cache()
+    users = [f"u{u}" for u in range(12)]
+    near = [(u, 1, "all", 5, 0.9 if n % 3 else -0.4, 3.0, 2.7) for n, u in enumerate(users)]
+    near += [(u, r, users[(n + r) % 12], 4, 0.9 - r / 7, 3.0, 2.9) for n, u in enumerate(users) for r in (2, 3)]
+    near = spark.createDataFrame(
+        near, "user_id string, rank int, neighbour_id string, n_shared long, similarity double, neighbour_shared_mean double, neighbour_mean double"
+    )
+    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean_rating"))
+    exclude = ratings if exclude_rated else None
+    some = predict.top_list_evidence(near, ratings, means, 3, exclude=exclude, bulk=100)
+    every = predict.neighbour_ratings(near, ratings, means)
+    assert some.where("neighbour_id = 'all'").count() < every.where("neighbour_id = 'all'").count() / 5
+    for method in ("weighted", "centered"):
+        lists = [
+            sorted(predict.recommend(predict.predict(e, method, max_rank=3), 3, exclude=exclude).collect()) for e in (some, every)
+        ]
+        assert len(lists[0]) == 36 and lists[0] == lists[1]
