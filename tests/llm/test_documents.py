@@ -274,6 +274,15 @@ def test_lines_with_scattered_typos_are_found(spark):
     assert found <= set(range(1, 200, 2)) and len(found) >= 95
 
 
+def test_copies_of_a_line_count_once_in_its_groups(spark):
+    # Made-up keys: 7 is shared by two lines, one of them copied; 8 and 9 belong to one line each.
+    rows = [(1, 10, 5, [1], [7, 8]), (1, 11, 5, [1], [7, 8]), (2, 12, 6, [2], [7, 9])]
+    lines = spark.createDataFrame(rows, "k1 long, row long, size int, mark array<short>, keys array<long>")
+    distinct = spark.createDataFrame([((0, 0, 10), 10), ((1, 0, 12), 12)], "first struct<doc_id: long, at: int, row: long>, row long")
+    found = sorted((r.key, r.members, r.first.row) for r in fuzzy_lines._groups(lines, distinct).collect())
+    assert found == [(7, 2, 10), (7, 2, 12)]
+
+
 def test_exact_copies_of_all_kinds_of_lines_go(spark):
     unspaced, monotone = "".join(chr(0x4E00 + 7 * i) for i in range(40)), "word " * 300
     rows = [(1, f"read more\n{unspaced}\nhome"), (2, f"read more\n{monotone}\nhome"), (3, f"Read more!\n{unspaced}\n{monotone}")]
