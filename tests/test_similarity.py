@@ -114,3 +114,11 @@ def test_no_cartesian_product_in_similarity_plan(spark):
     plan = similarity.pearson_similarity(r)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_ratings_are_added_up_where_their_pair_is_gathered(spark):
+    pairs = spark.createDataFrame([("a", "b", 1.0, 2.0), ("a", "b", 3.0, 2.5), ("a", "c", 1.0, 5.0)], "user_a string, user_b string, x double, y double")
+    sums = similarity.pair_sums(pairs, ["user_a", "user_b"], [])
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert {(r.user_b, r.n_shared, r.sx, r.sxy) for r in sums.collect()} == {("b", 2, 4.0, 9.5), ("c", 1, 1.0, 5.0)}
