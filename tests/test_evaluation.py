@@ -153,3 +153,12 @@ def test_cross_validate_is_a_mean_of_fold_means(spark):
     row = evaluation.cross_validate(r).collect()[0]
     assert row.n_folds == len(folds)
     assert row.error == pytest.approx(expected, abs=1e-12)
+
+
+def test_refit_sends_one_mean_with_each_pair(spark, monkeypatch):
+    carried = []
+    sums = evaluation.pair_sums
+    monkeypatch.setattr(evaluation, "pair_sums", lambda pairs, keys, carry: carried.append(carry) or sums(pairs, keys, carry))
+    flagged = _generated_ratings(spark, 4, 5).withColumn("held_out", F.lit(False))
+    evaluation.refit_all_folds(flagged)
+    assert carried == [["mean_b"]]
