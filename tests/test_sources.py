@@ -159,3 +159,12 @@ def test_csv_files_load_in_both_layouts(spark, tmp_path):
     a = items.where("rating is not null").select(cols)
     b = users.where("rating is not null").select(cols)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_valid_submissions_do_not_move_for_the_quarantine(spark):
+    schema = "event_id long, user_id string, item_label string, rating_text string, rated_at timestamp, received_at timestamp, channel string"
+    rows = [(i // 2, "u", "1: One", "4" if i > 5 else "bad", T0, T0, "web") for i in range(40)]
+    found = feed.feed_quarantine(spark.createDataFrame(rows, schema))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Filter" in plan[plan.rindex("Exchange") :]
+    assert sorted(r.event_id for r in found.collect()) == [0, 1, 2]
