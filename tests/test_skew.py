@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from neighbourly.operators import predict, similarity
-from neighbourly.operators.skew import split_join
+from neighbourly.operators.skew import split_join, with_parts
 
 
 @pytest.fixture
@@ -65,3 +65,11 @@ def test_raters_of_a_hot_movie_meet_once_in_many_tasks(shuffled):
     assert pairs.count() == pairs.distinct().count() == 120 * 119 // 2
     sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+
+
+def test_rows_do_not_move_to_learn_the_parts_of_their_key(shuffled):
+    rows = shuffled.range(100).select((F.col("id") % 5).alias("k"), "id")
+    heavy = shuffled.createDataFrame([(3, 4)], "k long, _parts int")
+    found = with_parts(rows, heavy, ["k"])
+    assert Counter((r.k, r["_parts"]) for r in found.collect()) == {(k, 4 if k == 3 else 1): 20 for k in range(5)}
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
