@@ -61,6 +61,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", _words(F.col("text")).alias("words"))
     hits = _seeds(texts, "doc_id").join(item_seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at")
     hits = stored(hits.distinct(), "hits")
+    # Only texts with a hit are moved to it; stored, the list of their ids shows its size.
+    touched = stored(hits.select("doc_id").distinct(), "documents-with-hits")
+    texts = texts.join(touched, "doc_id", "left_semi")
 
     size = F.least(F.size("item"), F.lit(COMPARED))
     begin = F.greatest(F.lit(0), F.least(F.col("item_at") - (size - SPAN) / 2, F.size("item") - size)).cast("int")

@@ -219,6 +219,12 @@ def test_benchmark_passages_with_changed_words(spark, documents, nothing):
     assert decontamination.contaminated(nothing, benchmark).count() == 0
 
 
+def test_only_texts_with_a_hit_meet_the_benchmark(documents):
+    benchmark = documents.sparkSession.createDataFrame([(5, " ".join(_vocabulary(21)[:30]))], "item_id long, text string")
+    plan = decontamination.contaminated(documents, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
+
+
 def test_long_groups_of_lines_lose_no_link(spark, monkeypatch):
     """Leaders with a second comparison find what comparing every two lines does."""
     rng, words = random.Random(4), _vocabulary(6)
