@@ -4,12 +4,14 @@ on small made-up inputs with the hazards real files have."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from neighbourly.functions.columns import clean_rating, label_item_id, label_title
 from neighbourly.sources import feed, surveys
+from neighbourly.sources.tables import write_parquet
 
 SHEETS_SCHEMA = "sheet_id bigint, cohort_id bigint, layout string, file_name string, uploaded_at timestamp"
 LINES_SCHEMA = "line_id bigint, sheet_id bigint, line_no int, line string"
@@ -168,3 +170,16 @@ def test_valid_submissions_do_not_move_for_the_quarantine(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Filter" in plan[plan.rindex("Exchange") :]
     assert sorted(r.event_id for r in found.collect()) == [0, 1, 2]
+
+
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    write_parquet(spark.range(1000).groupBy(F.col("id") % 7).count(), str(tmp_path / "table"))
+    until = time.time() + 10
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
